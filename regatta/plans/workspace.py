@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regatta.operators import catalog as catalog_ops
@@ -23,10 +23,19 @@ MAX_RULES = 10_000
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, root: str, broadcast_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        broadcast_rows: int = BROADCAST_MAX_ROWS,
+        files_where: Column | None = None,
+    ):
+        """``files_where`` restricts the file scan (for example to files modified after a cutoff); it is a
+        plain filter, so Catalyst pushes it into the Parquet scan."""
         self.spark = spark
         self.root = root
         self.broadcast_rows = broadcast_rows
+        self.files_where = files_where
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -86,7 +95,10 @@ class Workspace:
 
     @cached_property
     def source_files(self) -> DataFrame:
-        return spread(self.table("source_files"), *file_ops.FILE_KEY)
+        scan = self.table("source_files")
+        if self.files_where is not None:
+            scan = scan.where(self.files_where)
+        return spread(scan, *file_ops.FILE_KEY)
 
     @cached_property
     def files(self) -> DataFrame:
