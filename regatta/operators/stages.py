@@ -21,13 +21,19 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return ((F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND).cast("double")
 
 
+def _floor_micros(ts: Column, unit: int) -> Column:
+    """Microseconds since the epoch rounded down to a multiple of ``unit``, in exact integer arithmetic."""
+    micros = F.unix_micros(ts)
+    return micros - F.pmod(micros, F.lit(unit))
+
+
 def utc_day(ts: Column) -> Column:
     """Calendar day in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date((_floor_micros(ts, MICROS_PER_DAY) / MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour_start(ts: Column) -> Column:
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    return F.timestamp_micros(_floor_micros(ts, MICROS_PER_HOUR))
 
 
 def distinct_stages(stage_log: DataFrame) -> DataFrame:
