@@ -63,18 +63,23 @@ def rule_engine(rule_sets: dict, fields: tuple[str, ...] = ("counts", "new_text"
                 for f in fields:
                     columns[f].append(None)
                 continue
-            if want_counts:
-                columns["counts"].append(pyregex.count_all(rules, value))
             if want_hits:
                 columns["hits"].append(pyregex.hit_all(rules, value))
-            if want_chain:
+            if want_counts and want_chain:
+                counts, new_text, fired = pyregex.count_and_chain(rules, value)
+            elif want_counts:
+                counts, new_text, fired = pyregex.count_all(rules, value), None, None
+            elif want_chain:
+                counts = None
                 new_text, fired = pyregex.chain(rules, value)
-                if "new_text" in columns:
-                    columns["new_text"].append(new_text)
-                if "fired" in columns:
-                    columns["fired"].append(fired)
-                if "changed" in columns:
-                    columns["changed"].append(new_text != value)
+            if want_counts:
+                columns["counts"].append(counts)
+            if "new_text" in columns:
+                columns["new_text"].append(new_text)
+            if "fired" in columns:
+                columns["fired"].append(fired)
+            if "changed" in columns:
+                columns["changed"].append(new_text != value)
         return pd.DataFrame(columns, columns=list(fields))
 
     return evaluate

@@ -74,7 +74,7 @@ def pattern_search(spark: SparkSession, root: str, pattern: str = DEFAULT_SEARCH
     """
     re.compile(pattern)
     ws = Workspace(spark, root)
-    listed = ws.small(ws.table("repositories").select("repo_id").distinct())
+    listed = ws.scope_side(ws.table("repositories").select("repo_id").distinct())
     files = ws.files.where(~in_hidden_dir(F.col("path"))).join(listed, "repo_id", "left_semi")
     found = files.withColumn("_m", pattern_finder(pattern)(F.col("text"))).where(F.col("_m.match_count") > 0)
     return found.select(

@@ -79,7 +79,7 @@ def files_in_scope(spark: SparkSession, root: str) -> DataFrame:
 def exclusion_audit(spark: SparkSession, root: str) -> DataFrame:
     """What each exclusion entry really excludes, and why one excludes nothing."""
     ws = Workspace(spark, root)
-    return scope_ops.exclusion_audit(ws.table("run_configs"), ws.catalog, ws.table("source_files"), ws.small)
+    return scope_ops.exclusion_audit(ws.table("run_configs"), ws.catalog, ws.table("source_files"), ws.scope_side)
 
 
 def file_match_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -16,10 +16,13 @@ from regatta.operators import configs as config_ops
 from regatta.operators import files as file_ops
 from regatta.operators import matching, scope as scope_ops
 from regatta.operators.partitioning import BROADCAST_MAX_ROWS, sized_broadcast, spread
+from regatta.session import ship_library
 from regatta.sources.tables import read_table
 
-# Bound on the rules shipped to every task with the regex UDF.
+# Bounds on the rule and manifest tables, which are collected and shipped to every task with the regex UDF.
 MAX_RULES = 10_000
+MAX_CONFIGS = 10_000
+MAX_STEPS = 100_000
 
 
 class Workspace:
@@ -37,6 +40,7 @@ class Workspace:
         self.broadcast_rows = broadcast_rows
         self.files_where = files_where
         self._tables: dict[str, DataFrame] = {}
+        ship_library(spark)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -51,11 +55,29 @@ class Workspace:
 
     @cached_property
     def checked_rules(self) -> DataFrame:
-        return config_ops.checked_rules(self.table("rewrite_rules"))
+        """Rules with their Python ``re`` checks, computed once and held as a small local table.
+
+        The rule table is small and does not grow with the data; its size is checked before it is collected,
+        so later plans reuse the checks instead of re-running the Python UDF in every branch.
+        """
+        checked = config_ops.checked_rules(self.table("rewrite_rules"))
+        rows = checked.limit(MAX_RULES + 1).collect()
+        if len(rows) > MAX_RULES:
+            raise ValueError(f"more than {MAX_RULES} rewrite rules; split the rule table")
+        return self.spark.createDataFrame(rows, checked.schema)
+
+    def _local(self, df: DataFrame, limit: int, what: str) -> DataFrame:
+        """Collect a small, fixed-size table once (after checking its size) and hold it as a local relation,
+        so every later plan joins it by broadcast instead of re-deriving it through shuffles."""
+        rows = df.limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError(f"more than {limit} {what}; this table is expected to stay small")
+        return self.spark.createDataFrame(rows, df.schema)
 
     @cached_property
     def configs(self) -> DataFrame:
-        return config_ops.load_run_configs(self.table("run_configs"), self.checked_rules)
+        validated = config_ops.load_run_configs(self.table("run_configs"), self.checked_rules)
+        return self._local(validated, MAX_CONFIGS, "manifests")
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -66,30 +88,32 @@ class Workspace:
         return scope_ops.scope_repos(self.configs, self.catalog)
 
     @cached_property
-    def scope_side(self) -> DataFrame:
-        return self.small(self.scope)
+    def scope_fits_broadcast(self) -> bool:
+        """The scope has at most one row per listed repository, so the listing's row count bounds it."""
+        listed = self.table("repositories")
+        return listed.limit(self.broadcast_rows + 1).count() <= self.broadcast_rows
+
+    def scope_side(self, scope: DataFrame) -> DataFrame:
+        return F.broadcast(scope) if self.scope_fits_broadcast else scope
 
     @cached_property
     def steps(self) -> DataFrame:
         """Ordered rules of every accepted manifest, with their check results."""
         accepted = self.configs.where("accepted").select("config_id", "rule_set_id")
-        ordered = config_ops.config_rules(accepted, self.table("rewrite_rules"))
-        checks = self.checked_rules.select("rule_id", "compiles", "issue")
-        return ordered.join(checks, "rule_id").select(
+        ordered = config_ops.config_rules(accepted, self.checked_rules)
+        steps = ordered.select(
             "config_id", "rule_set_id", "step", "rule_id", "rule_ord", "pattern", "replacement", "compiles", "issue"
         )
+        return self._local(steps, MAX_STEPS, "manifest rules")
 
     @cached_property
     def rule_sets(self) -> dict[int, list[tuple[int, str, str | None]]]:
         """Rules of accepted manifests by rule set, in application order, collected once (bounded in size)."""
-        rules = self.steps.select("rule_set_id", "step", "rule_id", "pattern", "replacement").distinct()
-        rows = rules.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} rules in accepted manifests; split the job")
-        sets: dict[int, list] = {}
-        for row in sorted(rows, key=lambda r: (r.rule_set_id, r.step)):
-            sets.setdefault(row.rule_set_id, []).append((row.rule_id, row.pattern, row.replacement))
-        return sets
+        rows = self.steps.select("rule_set_id", "step", "rule_id", "pattern", "replacement").collect()
+        sets: dict[int, dict[int, tuple]] = {}
+        for row in rows:
+            sets.setdefault(row.rule_set_id, {})[row.step] = (row.rule_id, row.pattern, row.replacement)
+        return {key: [by_step[i] for i in sorted(by_step)] for key, by_step in sets.items()}
 
     # Files ----------------------------------------------------------------------------------------------
 
@@ -107,7 +131,7 @@ class Workspace:
 
     def scoped(self, modes: tuple[str, ...] | None = None) -> DataFrame:
         scope = self.scope if modes is None else self.scope.where(F.col("mode").isin(*modes))
-        return scope_ops.files_in_scope(self.files, self.small(scope))
+        return scope_ops.files_in_scope(self.files, self.scope_side(scope))
 
     def evaluated(self, fields: tuple[str, ...], modes: tuple[str, ...] | None = None) -> DataFrame:
         return matching.evaluate(self.scoped(modes), self.rule_sets, fields)

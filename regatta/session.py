@@ -57,3 +57,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for tables a job writes for itself."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the Python workers once per application, as ``--py-files`` would.
+
+    The regex UDFs import ``regatta`` on the executors; shipping it makes the jobs independent of how the
+    workers' path is set up.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="regatta-lib-")
+    archive = os.path.join(folder, "regatta.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for path in sorted(package.rglob("*")):
+            if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+                out.write(path, path.relative_to(package.parent).as_posix())
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

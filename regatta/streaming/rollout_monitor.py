@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from regatta.operators.stages import MICROS_PER_HOUR, utc_hour_start
-from regatta.session import work_dir
+from regatta.session import ship_library, work_dir
 from regatta.sources.tables import SCHEMAS
 
 TOLERANCE = "1 hour"
@@ -103,6 +103,7 @@ def start_rollout_monitor(
     spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Start the monitor on stage-log files under ``source``; updates land under ``output``."""
+    ship_library(spark)
     stream = spark.readStream.schema(SCHEMAS["stage_log"]).parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
