@@ -131,15 +131,17 @@ def _decode_lossy(content: pd.Series) -> pd.Series:
 
 
 def decode_utf8(content: Column) -> tuple[Column, Column]:
-    """(text, lossy) for a binary column: a JVM cast for well-formed UTF-8, Python for the rest.
+    """(text, lossy) for the binary content of a readable file: a JVM cast for well-formed UTF-8, Python for
+    the rest.  Missing content reads as an empty file, never as null text.
 
     Spark evaluates a UDF on every row even inside ``when``, so the UDF receives null for valid rows and the
     result is coalesced with the plain cast.
     """
-    as_string = content.cast("string")
+    data = F.coalesce(content, F.lit(b"").cast("binary"))
+    as_string = data.cast("string")
     valid = F.is_valid_utf8(as_string)
-    repaired = _decode_lossy(F.when(~valid, content))
-    text = F.when(content.isNull(), F.lit(None)).when(valid, as_string).otherwise(repaired)
+    repaired = _decode_lossy(F.when(~valid, data))
+    text = F.when(valid, as_string).otherwise(repaired)
     return text, ~valid
 
 

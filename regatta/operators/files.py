@@ -25,7 +25,7 @@ def decode_files(source_files: DataFrame) -> DataFrame:
         "modified_at",
         text.alias("text"),
         lossy.alias("lossy"),
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("n_bytes"),
     )
 
 
@@ -50,12 +50,13 @@ def quarantine(source_files: DataFrame) -> DataFrame:
 def file_facts(source_files: DataFrame) -> DataFrame:
     """Per raw row: key, readability, content length and whether decoding would drop bytes.  No content."""
     valid = F.is_valid_utf8(F.col("content").cast("string"))
+    unreadable = F.col("read_error").isNotNull()
     return source_files.select(
         "repo_id",
         "path",
-        F.col("read_error").isNotNull().alias("unreadable"),
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
-        (F.col("content").isNotNull() & ~valid).alias("lossy"),
+        unreadable.alias("unreadable"),
+        F.when(~unreadable, F.coalesce(F.octet_length("content"), F.lit(0))).cast("bigint").alias("n_bytes"),
+        (~unreadable & F.col("content").isNotNull() & ~valid).alias("lossy"),
     )
 
 
