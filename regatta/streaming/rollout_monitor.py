@@ -123,7 +123,8 @@ def start_rollout_monitor(
 
 def current_status(spark: SparkSession, output: str) -> DataFrame:
     """The newest update of every (window_start, stage) written by the monitor."""
-    updates = spark.read.schema(STATUS_SCHEMA.add("batch_id", T.LongType())).parquet(f"{output}/batch=*")
+    schema = T.StructType([*STATUS_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    updates = spark.read.schema(schema).parquet(f"{output}/batch=*")
     newest = Window.partitionBy("window_start", "stage").orderBy(F.col("batch_id").desc())
     return (
         updates.withColumn("_r", F.row_number().over(newest))
