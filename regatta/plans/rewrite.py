@@ -8,10 +8,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regatta.functions.text import utf8_length
+from regatta.operators import files as file_ops
 from regatta.operators import matching
 from regatta.operators import rewrite as rewrite_ops
 from regatta.operators.matching import FILE_IN_CONFIG
-from regatta.plans.changeset import ChangeSetStore
+from regatta.plans.versioned import VersionedTable
 from regatta.plans.workspace import Workspace
 from regatta.session import work_dir
 from regatta.functions.text import in_hidden_dir
@@ -127,13 +129,13 @@ def sampled_rule_trial(spark: SparkSession, root: str, fraction: float = 0.1, se
 INCREMENTAL_COLUMNS = ["config_id", "repo_id", "path", "new_text", "old_bytes", "new_bytes"]
 
 
-def build_change_set(spark: SparkSession, root: str, store: ChangeSetStore, cutoff: dt.datetime) -> int:
+def build_change_set(spark: SparkSession, root: str, store: VersionedTable, cutoff: dt.datetime) -> int:
     """Write the change set of all files modified at or before ``cutoff`` as a new version."""
     ws = Workspace(spark, root, files_where=F.col("modified_at") <= F.lit(cutoff))
     return store.commit(_changes(ws).select(*INCREMENTAL_COLUMNS), cutoff)
 
 
-def refresh_change_set(spark: SparkSession, root: str, store: ChangeSetStore) -> DataFrame:
+def refresh_change_set(spark: SparkSession, root: str, store: VersionedTable) -> DataFrame:
     """Re-process only files modified after the stored cutoff and merge them into the change set by key.
 
     Their new rows replace stored rows of the same file, and stored rows of files that no longer change are
@@ -162,6 +164,60 @@ def incremental_rewrite(spark: SparkSession, root: str, cutoff: dt.datetime | No
     if cutoff is None:
         bounds = ws.table("source_files").agg(F.min("modified_at"), F.max("modified_at")).first()
         cutoff = bounds[0] + (bounds[1] - bounds[0]) / 2 if bounds[0] is not None else dt.datetime(1970, 1, 1)
-    store = ChangeSetStore(spark, work_dir(spark, "change-set"))
+    store = VersionedTable(spark, work_dir(spark, "change-set"))
     build_change_set(spark, root, store, cutoff)
     return refresh_change_set(spark, root, store)
+
+
+def run_rewrite_job(spark: SparkSession, root: str, dest: str) -> dict[str, str]:
+    """The end-to-end rewrite: report, change set of prod manifests, change manifest and error report.
+
+    One regex pass over the in-scope files feeds every output: its small per-file results (counts, and the new
+    text of changed prod files only) are checkpointed to the shared checkpoint folder, which also cuts the
+    lineage.  Outputs go to new folders below ``dest``; an existing output fails the job instead of being
+    replaced, and no input is ever modified, so a re-run after a stop into a fresh folder gives the same files
+    and never applies rules twice.  Dev manifests contribute to the report and write no changes.
+    """
+    base = dest.rstrip("/")
+    if base.startswith(root.rstrip("/") + "/") or base == root.rstrip("/"):
+        raise ValueError("the rewrite writes to a new location, never into its input folder")
+    ws = Workspace(spark, root)
+    evaluated = ws.evaluated(("counts", "new_text", "changed"))
+    writes = (F.col("mode") == "prod") & F.col("_eval.changed")
+    staged = evaluated.select(
+        *FILE_IN_CONFIG,
+        "repo_key",
+        "rule_set_id",
+        "mode",
+        "lossy",
+        F.struct(
+            F.col("_eval.counts").alias("counts"),
+            F.when(writes, F.col("_eval.new_text")).alias("new_text"),
+            F.col("_eval.changed").alias("changed"),
+        ).alias("_eval"),
+        F.when(writes, utf8_length(F.col("text"))).alias("old_bytes"),
+        F.when(writes, F.md5(F.coalesce(F.col("content"), F.lit(b"").cast("binary")))).alias("old_md5"),
+    ).checkpoint()
+    outputs = {name: f"{base}/{name}" for name in ("search_report", "changes", "change_manifest", "errors")}
+    fmc = matching.file_match_counts(staged, ws.steps)
+    matching.search_report(ws.scope, ws.steps, fmc).write.mode("errorifexists").parquet(outputs["search_report"])
+    changes = (
+        staged.where(writes)
+        .select(
+            *FILE_IN_CONFIG,
+            "repo_key",
+            F.col("_eval.new_text").alias("new_text"),
+            "old_bytes",
+            utf8_length(F.col("_eval.new_text")).alias("new_bytes"),
+            "lossy",
+            "old_md5",
+        )
+        .dropDuplicates(FILE_IN_CONFIG)
+    )
+    changes.select(*rewrite_ops.APPLY_COLUMNS).write.mode("errorifexists").partitionBy("config_id").parquet(
+        outputs["changes"]
+    )
+    rewrite_ops.change_manifest(changes).write.mode("errorifexists").parquet(outputs["change_manifest"])
+    quarantined = file_ops.quarantine(ws.table("source_files"))
+    matching.error_report(quarantined, ws.steps, staged, fmc).write.mode("errorifexists").parquet(outputs["errors"])
+    return outputs

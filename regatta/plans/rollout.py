@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regatta.operators import branches, plan as plan_ops, requests, snapshots
 from regatta.operators import rewrite as rewrite_ops
 from regatta.operators import matching
+from regatta.plans.versioned import VersionedTable
 from regatta.plans.workspace import Workspace
 
 
@@ -188,3 +189,25 @@ def config_run_summary(spark: SparkSession, root: str) -> DataFrame:
             *[F.when(accepted, F.coalesce(c, F.lit(0))).otherwise(0).cast("bigint").alias(c) for c in counts],
         )
     )
+
+
+def write_next_snapshot(spark: SparkSession, root: str, snapshots_path: str) -> int:
+    """Write the next commit of every listed repository as a new version; earlier versions stay unchanged."""
+    return VersionedTable(spark, snapshots_path).commit(commit_next_snapshot(spark, root))
+
+
+def write_outbox(spark: SparkSession, root: str, dest: str) -> str:
+    """Write the pull-request outbox as a table for another tool to send; an existing outbox is never replaced."""
+    pull_request_outbox(spark, root).write.mode("errorifexists").parquet(dest)
+    return dest
+
+
+def upsert_pull_request_state(spark: SparkSession, exports: DataFrame, state_path: str) -> int:
+    """Merge a batch of pull-request exports into the current-state table kept at ``state_path``.
+
+    The merged state is written as a new version; an export older than the stored one never overwrites it, and
+    merging the same batch twice leaves the state unchanged.
+    """
+    table = VersionedTable(spark, state_path)
+    merged = requests.merge_pull_request_exports(exports, table.read_latest_or_none())
+    return table.commit(merged)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regatta.operators import stages
+from regatta.plans.versioned import VersionedTable
 from regatta.plans.workspace import Workspace
 
 STATE_TABLES = ("source_files", "file_snapshots", "branch_refs", "ref_commits", "pull_requests", "stage_log")
@@ -43,3 +44,10 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     """State-table rows whose repository is not listed."""
     ws = Workspace(spark, root)
     return stages.orphan_rows(ws.table("repositories"), {name: ws.table(name) for name in STATE_TABLES})
+
+
+def upsert_stage_log(spark: SparkSession, batch: DataFrame, table_path: str) -> int:
+    """Merge a batch of stage rows into the compacted stage log kept at ``table_path``, keyed by
+    (run_id, stage_ord); repeated and late rows collapse and re-merging a batch changes nothing."""
+    table = VersionedTable(spark, table_path)
+    return table.commit(stages.merge_stage_log(batch, table.read_latest_or_none()))
