@@ -185,7 +185,7 @@ def config_run_summary(spark: SparkSession, root: str) -> DataFrame:
             "accepted",
             "reject_reason",
             F.coalesce("repos_listed", F.lit(0)).cast("bigint").alias("repos_listed"),
-            F.when(accepted, F.coalesce("repos_accepted", F.lit(0))).otherwise(0).cast("bigint").alias("repos_accepted"),
+            F.coalesce("repos_accepted", F.lit(0)).cast("bigint").alias("repos_accepted"),
             *[F.when(accepted, F.coalesce(c, F.lit(0))).otherwise(0).cast("bigint").alias(c) for c in counts],
         )
     )

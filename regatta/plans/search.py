@@ -54,6 +54,20 @@ def ingest_source_files(spark: SparkSession, root: str) -> DataFrame:
     return file_ops.ingest_source_files(Workspace(spark, root).source_files)
 
 
+def run_ingest_job(spark: SparkSession, root: str, dest: str) -> dict[str, str]:
+    """Load the raw scan once: write the decoded corpus and the quarantine of unreadable files as tables.
+
+    The corpus is clustered by (repo_id, path) within its files, so later jobs read each file once and a large
+    repository spreads over many files.  Outputs go to new folders and are never replaced.
+    """
+    ws = Workspace(spark, root)
+    outputs = {"corpus": f"{dest.rstrip('/')}/corpus", "quarantine": f"{dest.rstrip('/')}/quarantine"}
+    corpus = file_ops.ingest_source_files(ws.source_files).sortWithinPartitions("repo_id", "path")
+    corpus.write.mode("errorifexists").parquet(outputs["corpus"])
+    file_ops.quarantine(ws.table("source_files")).write.mode("errorifexists").parquet(outputs["quarantine"])
+    return outputs
+
+
 def quarantined_files(spark: SparkSession, root: str) -> DataFrame:
     """Unreadable files with their error, once per distinct file."""
     return file_ops.quarantine(Workspace(spark, root).table("source_files"))

@@ -61,3 +61,15 @@ def test_versions_and_upserts(spark):
     stages.upsert_stage_log(spark, log, table)
     merged = VersionedTable(spark, table).read()
     assert merged.count() == log.select("run_id", "stage_ord").distinct().count()
+
+
+def test_ingest_job(spark):
+    from regatta.plans import search
+
+    root = data_root("sf0.01")
+    dest = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "out")
+    outputs = search.run_ingest_job(spark, root, dest)
+    corpus = spark.read.parquet(outputs["corpus"])
+    assert corpus.count() == corpus.select("repo_id", "path").distinct().count() == search.ingest_source_files(spark, root).count()
+    quarantine = spark.read.parquet(outputs["quarantine"])
+    assert quarantine.count() == read_table(spark, root, "source_files").where("read_error is not null").select("repo_id", "path").distinct().count()
