@@ -1,0 +1,184 @@
+"""Rule sets Spark can evaluate with its own regex functions, giving the same results as Python ``re``.
+
+Java's and Python's dialects agree on a small core: literals, escaped punctuation, ``.``, simple character
+classes, greedy ``*``, ``+`` and ``?``, plain capturing groups, alternation, and ``^``/``$`` anchors, provided
+that ``.`` and ``$`` treat only ``\\n`` as a line end (Java's ``(?d)``) and that no match can be empty.
+Templates are literal text with ``\\1`` to ``\\9``.  A rule set is evaluated in the JVM only when every rule
+passes these checks; otherwise it goes to the Python engine.  This is an allow-list, not a translator: anything
+outside it, including every inline flag, Unicode class (``\\w``, ``\\s``, ``\\d``, ``\\b``) and counted
+repetition, stays on the Python path.
+"""
+
+from __future__ import annotations
+
+import re
+import string
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from regatta.functions import pyregex
+
+try:
+    from re import _constants as _C
+    from re import _parser as _P
+except ImportError:  # older Python layouts
+    import sre_constants as _C  # type: ignore[no-redef]
+    import sre_parse as _P  # type: ignore[no-redef]
+
+_PUNCT = set(string.punctuation) | {" "}
+_SIMPLE_ESCAPES = set("tnrf")
+_SINGLE = {_C.LITERAL, _C.NOT_LITERAL, _C.ANY, _C.IN}
+_ANCHORS = {_C.AT_BEGINNING, _C.AT_END}
+
+
+def _text_ok(pattern: str) -> bool:
+    """Reject spellings the two dialects read differently, before looking at the parse tree."""
+    if "(?" in pattern or "{" in pattern.replace("\\{", "") or "}" in pattern.replace("\\}", ""):
+        return False
+    in_class = False
+    i = 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\":
+            if i + 1 >= len(pattern):
+                return False
+            nxt = pattern[i + 1]
+            if not (nxt in _PUNCT or nxt in _SIMPLE_ESCAPES):
+                return False
+            i += 2
+            continue
+        if in_class:
+            if ch == "[" or pattern.startswith("&&", i):
+                return False
+            if ch == "]":
+                in_class = False
+        elif ch == "[":
+            in_class = True
+            rest = pattern[i + 1 :]
+            if rest.startswith("]") or rest.startswith("^]"):
+                return False
+        i += 1
+    return not in_class
+
+
+def _tree_ok(items) -> bool:
+    for op, arg in items:
+        if op in (_C.LITERAL, _C.NOT_LITERAL, _C.ANY):
+            continue
+        if op == _C.IN:
+            if any(kind not in (_C.LITERAL, _C.RANGE, _C.NEGATE) for kind, _ in arg):
+                return False
+        elif op == _C.MAX_REPEAT:
+            low, high, sub = arg
+            if (low, high) not in ((0, 1), (0, _C.MAXREPEAT), (1, _C.MAXREPEAT)) or not _tree_ok(sub):
+                return False
+        elif op == _C.SUBPATTERN:
+            group, add_flags, del_flags, sub = arg
+            if group is None or add_flags or del_flags or not _tree_ok(sub):
+                return False
+        elif op == _C.BRANCH:
+            _, alternatives = arg
+            if any(alt.getwidth()[0] == 0 or not _tree_ok(alt) for alt in alternatives):
+                return False
+        elif op == _C.AT:
+            if arg not in _ANCHORS:
+                return False
+        else:
+            return False
+    return True
+
+
+def java_pattern(pattern: str) -> str | None:
+    """The Java pattern equivalent to a Python one, or None when the pattern is outside the shared core."""
+    if not _text_ok(pattern):
+        return None
+    try:
+        parsed = _P.parse(pattern)
+    except (re.error, OverflowError, RecursionError):
+        return None
+    if parsed.state.flags & ~re.UNICODE or parsed.getwidth()[0] == 0 or not _tree_ok(parsed.data):
+        return None
+    if parsed.state.groups - 1 > 9:
+        return None
+    return "(?d)" + pattern
+
+
+def java_template(template: str, groups: int) -> str | None:
+    """Java replacement text for a Python template of literal text, ``\\\\`` and ``\\1``-``\\9``, or None."""
+    out = []
+    i = 0
+    while i < len(template):
+        ch = template[i]
+        if ch == "\\":
+            nxt = template[i + 1] if i + 1 < len(template) else ""
+            after = template[i + 2] if i + 2 < len(template) else ""
+            if nxt in "123456789" and not after.isdigit() and int(nxt) <= groups:
+                out.append("$" + nxt)
+                i += 2
+                continue
+            if nxt == "\\":
+                out.append("\\\\")
+                i += 2
+                continue
+            return None
+        out.append("\\$" if ch == "$" else ch)
+        i += 1
+    return "".join(out)
+
+
+class NativeRule:
+    def __init__(self, pattern: str | None, template: str | None):
+        self.pattern = pattern  # Java pattern, or None when the rule never matches (it does not compile)
+        self.template = template  # Java replacement, or None when the rule never replaces
+
+
+def native_rules(rules: Sequence[tuple[int, str, str | None]]) -> list[NativeRule] | None:
+    """JVM versions of an ordered rule set, or None if any rule needs Python's engine."""
+    out = []
+    for _rule_id, pattern, replacement in rules:
+        compiles, issue = pyregex.check_rule(pattern, replacement)
+        if not compiles:
+            out.append(NativeRule(None, None))
+            continue
+        java = java_pattern(pattern)
+        if java is None:
+            return None
+        template = None
+        if issue not in pyregex.NO_REPLACE_ISSUES:
+            template = java_template(replacement, re.compile(pattern).groups)
+            if template is None:
+                return None
+        out.append(NativeRule(java, template))
+    return out
+
+
+def native_eval(text: Column, rules: list[NativeRule], fields: tuple[str, ...]) -> Column:
+    """The rule engine's struct, computed with Spark's regex functions inside whole-stage codegen."""
+    parts = {}
+    if "counts" in fields:
+        parts["counts"] = F.array(
+            *[
+                F.regexp_count(text, F.lit(r.pattern)).cast("bigint") if r.pattern else F.lit(0).cast("bigint")
+                for r in rules
+            ]
+        )
+    if "hits" in fields:
+        parts["hits"] = F.array(*[text.rlike(r.pattern) if r.pattern else F.lit(False) for r in rules])
+    current = text
+    fired = []
+    for r in rules:
+        if r.pattern and r.template is not None:
+            result = F.regexp_replace(current, F.lit(r.pattern), F.lit(r.template))
+            fired.append(result != current)
+            current = result
+        else:
+            fired.append(F.lit(False))
+    if "new_text" in fields:
+        parts["new_text"] = current
+    if "fired" in fields:
+        parts["fired"] = F.array(*fired)
+    if "changed" in fields:
+        parts["changed"] = current != text
+    return F.struct(*[parts[f].alias(f) for f in fields])

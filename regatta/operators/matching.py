@@ -1,25 +1,52 @@
 """Search results: per-file counts and the reports built from them.
 
-The per-file counts come from one Arrow UDF call per file that evaluates every rule of the file's set.  The UDF
-runs map-side on the scanned rows; what leaves the task is keys and counts, never file text.  Repeated listings
+The per-file counts come from one evaluation per file of every rule of the file's set: in the JVM for rule sets
+inside the shared core of the Java and Python dialects, otherwise in one Arrow UDF call.  Either way it runs
+map-side on the scanned rows; what leaves the task is keys and counts, never file text.  Repeated listings
 of a file produce identical rows, which are removed on those small rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from regatta.functions.native import native_eval, native_rules
 from regatta.functions.text import top_dir
-from regatta.functions.udfs import rule_engine
+from regatta.functions.udfs import EVAL_FIELDS, rule_engine
 
 FILE_IN_CONFIG = ["config_id", "repo_id", "path"]
 
 
-def evaluate(scoped: DataFrame, rule_sets: dict, fields: tuple[str, ...]) -> DataFrame:
+def evaluate_column(
+    text: Column, set_key: Column, rule_sets: dict, fields: tuple[str, ...], native: bool = True
+) -> Column:
+    """The rule engine's struct of the requested fields for each row's text and rule set.
+
+    Rule sets inside the dialects' shared core are evaluated with Spark's regex functions and never leave the
+    JVM; the others go through the Arrow UDF, which receives null text for rows of JVM-evaluated sets.
+    """
+    natives = {key: (native_rules(rules) if native else None) for key, rules in rule_sets.items()}
+    jvm_keys = [key for key, rules in natives.items() if rules is not None]
+    python_sets = {key: rules for key, rules in rule_sets.items() if natives[key] is None}
+    expr = None
+    for key in jvm_keys:
+        branch = native_eval(text, natives[key], fields)
+        expr = F.when(set_key == key, branch) if expr is None else expr.when(set_key == key, branch)
+    if python_sets:
+        python_text = F.when(~set_key.isin(*jvm_keys), text) if jvm_keys else text
+        python = rule_engine(python_sets, fields)(python_text, set_key)
+        expr = python if expr is None else expr.otherwise(python)
+    if expr is None:
+        schema = T.StructType([T.StructField(f, EVAL_FIELDS[f]) for f in fields])
+        expr = F.lit(None).cast(schema)
+    return expr
+
+
+def evaluate(scoped: DataFrame, rule_sets: dict, fields: tuple[str, ...], native: bool = True) -> DataFrame:
     """Attach ``_eval``, the rule engine's struct of the requested fields, to each in-scope file row."""
-    engine = rule_engine(rule_sets, fields)
-    return scoped.withColumn("_eval", engine(F.col("text"), F.col("rule_set_id")))
+    return scoped.withColumn("_eval", evaluate_column(F.col("text"), F.col("rule_set_id"), rule_sets, fields, native))
 
 
 def file_match_counts(evaluated: DataFrame, steps: DataFrame) -> DataFrame:

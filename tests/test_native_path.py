@@ -1,0 +1,53 @@
+"""Rule sets evaluated in the JVM give exactly the results of Python's engine."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from regatta.functions import native
+from regatta.operators.matching import evaluate
+
+# Patterns inside the shared core of both dialects, and templates of literal text and group references.
+NATIVE_RULES = [
+    (1, r"https://api\.legacy-corp\.test/v([0-9])", r"https://api.newco.test/v\1"),
+    (2, r'token = "[0-9a-f]+"', 'token = "<removed>"'),
+    (3, r"a.b", "a-b"),
+    (4, r"[ \t]+$", ""),
+    (5, r"^x", "X$"),
+    (6, r"(ab|cd)+e?", r"<\1>"),
+    (7, r"[^a\n]é", "\\\\"),
+    (8, r"\$\{([A-Z_]+)\}", r"${\1}"),
+    (9, r"é+", "e"),
+    (10, "(", "never"),
+    (11, "retry", r"\2"),
+]
+OUTSIDE = [r"\w+", r"x*", r"(?i)a", r"\bv", r"a{2}", r"[[]", r"(?P<n>a)", r"\d", r"a|", r"\s"]
+
+
+def test_allow_list():
+    assert native.native_rules(NATIVE_RULES) is not None
+    for pattern in OUTSIDE:
+        assert native.java_pattern(pattern) is None, pattern
+    assert native.java_template(r"\1\2", 1) is None
+    assert native.java_template(r"v\10", 1) is None
+    assert native.java_template(r"a$b\1", 1) == "a\\$b$1"
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_jvm_equals_python(spark, seed):
+    rng = random.Random(seed)
+    alphabet = ["a", "b", "c", "d", "e", "x", " ", "\t", "\n", "\r", "\u0085", "\u2028", "\u00a0", "é", "\U0001f600",
+                "ab", "cd", "token = \"", "9f", '"', "https://api.legacy-corp.test/v", "3", "${", "NAME", "}", "retry"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(400)]
+    df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "id long, text string, rule_set_id long")
+    rule_sets = {1: NATIVE_RULES}
+    fields = ("counts", "hits", "new_text", "fired", "changed")
+    jvm = evaluate(df, rule_sets, fields, native=True)
+    py = evaluate(df, rule_sets, fields, native=False)
+    plan = jvm._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan
+    got = {r.id: r._eval for r in jvm.select("id", "_eval").collect()}
+    want = {r.id: r._eval for r in py.select("id", "_eval").collect()}
+    for key in want:
+        assert got[key] == want[key], (texts[key], got[key], want[key])
