@@ -15,9 +15,6 @@ import re
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from regatta.functions import pyregex
 
 try:
@@ -152,33 +149,3 @@ def native_rules(rules: Sequence[tuple[int, str, str | None]]) -> list[NativeRul
                 return None
         out.append(NativeRule(java, template))
     return out
-
-
-def native_eval(text: Column, rules: list[NativeRule], fields: tuple[str, ...]) -> Column:
-    """The rule engine's struct, computed with Spark's regex functions inside whole-stage codegen."""
-    parts = {}
-    if "counts" in fields:
-        parts["counts"] = F.array(
-            *[
-                F.regexp_count(text, F.lit(r.pattern)).cast("bigint") if r.pattern else F.lit(0).cast("bigint")
-                for r in rules
-            ]
-        )
-    if "hits" in fields:
-        parts["hits"] = F.array(*[text.rlike(r.pattern) if r.pattern else F.lit(False) for r in rules])
-    current = text
-    fired = []
-    for r in rules:
-        if r.pattern and r.template is not None:
-            result = F.regexp_replace(current, F.lit(r.pattern), F.lit(r.template))
-            fired.append(result != current)
-            current = result
-        else:
-            fired.append(F.lit(False))
-    if "new_text" in fields:
-        parts["new_text"] = current
-    if "fired" in fields:
-        parts["fired"] = F.array(*fired)
-    if "changed" in fields:
-        parts["changed"] = current != text
-    return F.struct(*[parts[f].alias(f) for f in fields])

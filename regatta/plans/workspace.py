@@ -16,7 +16,7 @@ from regatta.operators import configs as config_ops
 from regatta.operators import files as file_ops
 from regatta.operators import matching, scope as scope_ops
 from regatta.operators.partitioning import BROADCAST_MAX_ROWS, sized_broadcast, spread
-from regatta.session import ship_library
+from regatta.session import bound_arrow_batches, ship_library
 from regatta.sources.tables import read_table
 
 # Bounds on the rule and manifest tables, which are collected and shipped to every task with the regex UDF.
@@ -41,6 +41,7 @@ class Workspace:
         self.files_where = files_where
         self._tables: dict[str, DataFrame] = {}
         ship_library(spark)
+        bound_arrow_batches(spark)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:

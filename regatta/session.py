@@ -84,3 +84,18 @@ def ship_library(spark: SparkSession) -> None:
                 out.write(path, path.relative_to(package.parent).as_posix())
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+ARROW_BATCH_ROWS = 256
+
+
+def bound_arrow_batches(spark: SparkSession, rows: int = ARROW_BATCH_ROWS) -> None:
+    """Keep Arrow batches to at most ``rows`` rows while jobs send whole files to Python.
+
+    One row carries a whole file, and files of hundreds of KB are common, so the default of 10,000 rows per batch
+    could put gigabytes in one batch.  A smaller value already set on the session is kept.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    if current <= 0 or current > rows:
+        spark.conf.set(key, str(rows))
