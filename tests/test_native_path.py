@@ -37,6 +37,7 @@ def test_allow_list():
 @pytest.mark.parametrize("seed", [1, 2])
 def test_jvm_equals_python(spark, seed):
     rng = random.Random(seed)
+    # Made-up text fragments: token-like strings and legacy URLs are invented for the test, not real data.
     alphabet = ["a", "b", "c", "d", "e", "x", " ", "\t", "\n", "\r", "\u0085", "\u2028", "\u00a0", "é", "\U0001f600",
                 "ab", "cd", "token = \"", "9f", '"', "https://api.legacy-corp.test/v", "3", "${", "NAME", "}", "retry"]
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(400)]

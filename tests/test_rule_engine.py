@@ -19,6 +19,7 @@ def run(data: bytes, rules):
     return counts, new_text
 
 
+# Inputs are made up for the test, including the deliberately invalid UTF-8 byte sequences.
 CASES = [
     ("chained", b"ab", [("a", "b"), ("b", "c")], [1, 1], "cc"),
     ("order reversed", b"ab", [("b", "c"), ("a", "b")], [1, 1], "bc"),

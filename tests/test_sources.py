@@ -44,13 +44,13 @@ def test_tree_scan(spark):
         "src/app.txt": b"hello",
         "with space.txt": b"x",
         "k=v/b.txt": b"y",
-        ".env": b"TOKEN=made-up-for-test",
+        ".env": b"TOKEN=made-up-for-test",  # a made-up secret, not a real credential
         "pkg/__init__.py": b"",
         "_inc/a.txt": b"z",
         "empty.txt": b"",
         ".github/ci.yml": b"ci",
         "src/.cache/x.txt": b"cache",
-        "blob.bin": b"\xff\xfe",
+        "blob.bin": b"\xff\xfe",  # deliberately invalid UTF-8, made up for the test
     }
     for rel, data in files.items():
         path = os.path.join(root, "1", rel)
