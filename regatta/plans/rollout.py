@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regatta.operators import branches, plan as plan_ops, requests, snapshots
+from regatta.operators import stages as stage_ops
 from regatta.operators import rewrite as rewrite_ops
 from regatta.operators import matching
 from regatta.plans.versioned import VersionedTable
@@ -211,3 +212,32 @@ def upsert_pull_request_state(spark: SparkSession, exports: DataFrame, state_pat
     table = VersionedTable(spark, state_path)
     merged = requests.merge_pull_request_exports(exports, table.read_latest_or_none())
     return table.commit(merged)
+
+
+def rollout_overview(spark: SparkSession, root: str) -> DataFrame:
+    """One row per accepted repository of an accepted manifest: why the plan sends it where it does, its match
+    total, and where its latest logged attempt stopped, so operators see rollout state and restarts together."""
+    ws = Workspace(spark, root)
+    totals = _repo_totals(ws)
+    plan = _plan(ws, totals)
+    restarts = stage_ops.restart_failed_runs(stage_ops.distinct_stages(ws.table("stage_log"))).select(
+        "repo_id", F.col("run_id").alias("latest_run_id"), "failed_stage", "needs_restart"
+    )
+    return (
+        plan.join(ws.scope.select("config_id", "repo_id", "repo_key"), ["config_id", "repo_id"])
+        .join(totals.select("config_id", "repo_id", "match_total"), ["config_id", "repo_id"], "left")
+        .join(restarts, "repo_id", "left")
+        .select(
+            "config_id",
+            "repo_id",
+            "repo_key",
+            "reason",
+            "needs_commit",
+            "needs_push",
+            "needs_request",
+            "match_total",
+            "latest_run_id",
+            "failed_stage",
+            F.coalesce("needs_restart", F.lit(False)).alias("needs_restart"),
+        )
+    )

@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
-from regatta.plans import rewrite, rollout, search
+from regatta.plans import rewrite, rollout, search, stages
 from tests.direct import Direct
 
 
@@ -182,3 +182,20 @@ def test_resume_plan_consistency(spark, root):
         rows = [p for p in plan if p.config_id == cid]
         assert s.n_commit == sum(p.needs_commit for p in rows)
         assert s.n_request == sum(p.needs_request for p in rows)
+
+
+def test_rollout_overview_and_quarantine(spark, root):
+    overview = {(r.config_id, r.repo_id): r for r in rollout.rollout_overview(spark, root).collect()}
+    plan = {(r.config_id, r.repo_id): r for r in rollout.resume_plan(spark, root).collect()}
+    assert set(overview) == set(plan)
+    for key, row in overview.items():
+        assert row.reason == plan[key].reason
+    restarts = {r.repo_id: r for r in stages.restart_failed_runs(spark, root).collect()}
+    for (cid, rid), row in overview.items():
+        if rid in restarts:
+            assert (row.latest_run_id, row.failed_stage) == (restarts[rid].run_id, restarts[rid].failed_stage)
+        else:
+            assert row.latest_run_id is None and row.needs_restart is False
+    direct = Direct(root)
+    got = {tuple(r) for r in search.quarantined_files(spark, root).collect()}
+    assert got == {(f["repo_id"], f["path"], f["read_error"]) for f in direct.source_files if f["read_error"] is not None}
