@@ -32,13 +32,16 @@ class Workspace:
         root: str,
         broadcast_rows: int = BROADCAST_MAX_ROWS,
         files_where: Column | None = None,
+        spread_small_inputs: bool = True,
     ):
         """``files_where`` restricts the file scan (for example to files modified after a cutoff); it is a
-        plain filter, so Catalyst pushes it into the Parquet scan."""
+        plain filter, so Catalyst pushes it into the Parquet scan.  ``spread_small_inputs`` hash-partitions a scan
+        that arrives in fewer splits than there are cores; large inputs never need it."""
         self.spark = spark
         self.root = root
         self.broadcast_rows = broadcast_rows
         self.files_where = files_where
+        self.spread_small_inputs = spread_small_inputs
         self._tables: dict[str, DataFrame] = {}
         ship_library(spark)
         bound_arrow_batches(spark)
@@ -123,7 +126,7 @@ class Workspace:
         scan = self.table("source_files")
         if self.files_where is not None:
             scan = scan.where(self.files_where)
-        return spread(scan, *file_ops.FILE_KEY)
+        return spread(scan, *file_ops.FILE_KEY) if self.spread_small_inputs else scan
 
     @cached_property
     def files(self) -> DataFrame:
