@@ -117,26 +117,41 @@ def rule_totals(scope: DataFrame, steps: DataFrame, fmc: DataFrame, with_files:
     )
 
 
-def repo_totals(scope: DataFrame, steps: DataFrame, fmc: DataFrame) -> DataFrame:
-    """Matches per accepted repository over all rules of its set, and distinct files matched by any rule."""
-    per_repo = rule_totals(scope, steps, fmc).groupBy("config_id", "repo_id").agg(
-        F.sum("match_count").cast("bigint").alias("match_total")
-    )
-    files = (
-        fmc.select(*FILE_IN_CONFIG).distinct().groupBy("config_id", "repo_id").agg(
-            F.count(F.lit(1)).alias("files_matched")
-        )
-    )
-    all_repos = scope.select("config_id", "repo_id")
+def repo_rollup(evaluated: DataFrame, with_changes: bool = False) -> DataFrame:
+    """Per manifest and repository: matches over all rules and files with any match, from one regex pass.
+
+    Repeated listings collapse on one small row per file (keys and a total, never text), shuffled on the full
+    file key so a monorepo spreads over all tasks; the per-repository aggregate then combines map-side and
+    shuffles one row per repository and task.  Without ``with_changes`` only matched files are shuffled.  With
+    it every in-scope file is, adding files in scope and changed files of prod manifests; the engine must then
+    have produced ``changed``.
+    """
+    total = F.aggregate(F.col("_eval.counts"), F.lit(0).cast("bigint"), lambda acc, c: acc + c)
+    cols = [*FILE_IN_CONFIG, total.alias("match_total")]
+    if with_changes:
+        cols.append(((F.col("mode") == "prod") & F.col("_eval.changed")).alias("writes"))
+    per_file = evaluated.select(*cols)
+    if not with_changes:
+        per_file = per_file.where(F.col("match_total") > 0)
+    aggs = [
+        F.sum("match_total").cast("bigint").alias("match_total"),
+        F.count_if(F.col("match_total") > 0).cast("bigint").alias("files_matched"),
+    ]
+    if with_changes:
+        aggs += [
+            F.count(F.lit(1)).cast("bigint").alias("files_in_scope"),
+            F.count_if("writes").cast("bigint").alias("changed_files"),
+        ]
+    return per_file.dropDuplicates(FILE_IN_CONFIG).groupBy("config_id", "repo_id").agg(*aggs)
+
+
+def totals_for_scope(scope: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Every accepted repository with its rollup, zeros where nothing matched or nothing is in scope."""
+    counts = [c for c in rollup.columns if c not in ("config_id", "repo_id")]
     return (
-        all_repos.join(per_repo, ["config_id", "repo_id"], "left")
-        .join(files, ["config_id", "repo_id"], "left")
-        .select(
-            "config_id",
-            "repo_id",
-            F.coalesce("match_total", F.lit(0)).cast("bigint").alias("match_total"),
-            F.coalesce("files_matched", F.lit(0)).cast("bigint").alias("files_matched"),
-        )
+        scope.select("config_id", "repo_id")
+        .join(rollup, ["config_id", "repo_id"], "left")
+        .select("config_id", "repo_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
     )
 
 

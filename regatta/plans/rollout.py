@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from regatta.operators import branches, plan as plan_ops, requests, snapshots
 from regatta.operators import stages as stage_ops
-from regatta.operators import rewrite as rewrite_ops
-from regatta.operators import matching
 from regatta.plans.versioned import VersionedTable
 from regatta.plans.workspace import Workspace
 
@@ -106,7 +104,7 @@ def open_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _repo_totals(ws: Workspace) -> DataFrame:
-    return matching.repo_totals(ws.scope, ws.steps, ws.file_match_counts())
+    return ws.repo_totals()
 
 
 def _plan(ws: Workspace, totals: DataFrame | None = None) -> DataFrame:
@@ -144,9 +142,8 @@ def outbox_errors(spark: SparkSession, root: str) -> DataFrame:
 def empty_commits(spark: SparkSession, root: str) -> DataFrame:
     """Repositories sent to commit although nothing would change."""
     ws = Workspace(spark, root)
-    evaluated = ws.evaluated(("counts", "new_text", "changed"))
-    totals = matching.repo_totals(ws.scope, ws.steps, ws.file_match_counts(evaluated))
-    changes = rewrite_ops.changed_files(evaluated.where(F.col("mode") == "prod"))
+    totals = ws.repo_totals(with_changes=True)
+    changes = totals.where(F.col("changed_files") > 0)
     contents = snapshots.commit_contents(_layers(ws), ws.table("repositories"))
     return plan_ops.empty_commits(_plan(ws, totals), contents, changes, totals)
 
@@ -154,17 +151,12 @@ def empty_commits(spark: SparkSession, root: str) -> DataFrame:
 def config_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """One roll-up row per manifest, from acceptance to the follow-up actions still needed."""
     ws = Workspace(spark, root)
-    evaluated = ws.evaluated(("counts", "changed"))
-    fmc = ws.file_match_counts(evaluated)
-    totals = matching.repo_totals(ws.scope, ws.steps, fmc)
-    per_file = evaluated.select("config_id", "repo_id", "path", "mode", "_eval.changed").dropDuplicates(
-        ["config_id", "repo_id", "path"]
+    totals = ws.repo_totals(with_changes=True)
+    files = totals.groupBy("config_id").agg(
+        F.sum("files_in_scope").alias("files_in_scope"),
+        F.sum("match_total").alias("match_total"),
+        F.sum("changed_files").alias("changed_files"),
     )
-    files = per_file.groupBy("config_id").agg(
-        F.count(F.lit(1)).alias("files_in_scope"),
-        F.count_if((F.col("mode") == "prod") & F.col("changed")).alias("changed_files"),
-    )
-    matches = totals.groupBy("config_id").agg(F.sum("match_total").alias("match_total"))
     plan = _plan(ws, totals).groupBy("config_id").agg(
         F.count_if("needs_commit").alias("n_commit"),
         F.count_if("needs_push").alias("n_push"),
@@ -179,7 +171,6 @@ def config_run_summary(spark: SparkSession, root: str) -> DataFrame:
         ws.configs.select("config_id", "accepted", "reject_reason")
         .join(repos, "config_id", "left")
         .join(files, "config_id", "left")
-        .join(matches, "config_id", "left")
         .join(plan, "config_id", "left")
         .select(
             "config_id",

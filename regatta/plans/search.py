@@ -112,7 +112,7 @@ def rule_totals(spark: SparkSession, root: str) -> DataFrame:
 def repo_totals(spark: SparkSession, root: str) -> DataFrame:
     """Matches per repository over all rules of its manifest."""
     ws = Workspace(spark, root)
-    return matching.repo_totals(ws.scope, ws.steps, ws.file_match_counts())
+    return ws.repo_totals()
 
 
 def match_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -89,7 +89,13 @@ class Workspace:
 
     @cached_property
     def scope(self) -> DataFrame:
-        return scope_ops.scope_repos(self.configs, self.catalog)
+        """Accepted repositories of accepted manifests, checkpointed once per job.
+
+        At most one row per listed repository.  Most jobs read it in several branches (totals, status, branches,
+        requests); the checkpoint in the shared folder gives each branch a plain scan instead of re-deriving the
+        catalog's normalisation and duplicate-key window, and keeps plans small.
+        """
+        return scope_ops.scope_repos(self.configs, self.catalog).checkpoint()
 
     @cached_property
     def scope_fits_broadcast(self) -> bool:
@@ -143,3 +149,15 @@ class Workspace:
     def file_match_counts(self, evaluated: DataFrame | None = None) -> DataFrame:
         evaluated = evaluated if evaluated is not None else self.evaluated(("counts",))
         return matching.file_match_counts(evaluated, self.steps)
+
+    def repo_totals(self, with_changes: bool = False) -> DataFrame:
+        """Per accepted repository: match total and matched files (with ``with_changes`` also files in scope
+        and changed prod files), from one regex pass over the in-scope files.
+
+        The result has one row per repository and is checkpointed to the shared checkpoint folder, so every
+        branch of a job that reads it (the resume plan, the roll-ups) reuses it instead of re-running the
+        rules, and a lost executor does not send the job back to the file scan.
+        """
+        fields = ("counts", "changed") if with_changes else ("counts",)
+        rollup = matching.repo_rollup(self.evaluated(fields), with_changes)
+        return matching.totals_for_scope(self.scope, rollup).checkpoint()
