@@ -26,6 +26,11 @@ def _changes(ws: Workspace) -> DataFrame:
     return rewrite_ops.changed_files(ws.evaluated(("new_text", "changed"), PROD))
 
 
+def _changed_rows(ws: Workspace) -> DataFrame:
+    """Changed prod files before repeated listings collapse, for reports that drop the text first."""
+    return rewrite_ops.changed_rows(ws.evaluated(("new_text", "changed"), PROD))
+
+
 def rewrite_preview(spark: SparkSession, root: str) -> DataFrame:
     """Every in-scope file with its text after the chained rules, for dev and prod manifests alike."""
     ws = Workspace(spark, root)
@@ -39,24 +44,26 @@ def apply_rewrites(spark: SparkSession, root: str) -> DataFrame:
 
 def change_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Hashes of original bytes and new text for every file the rewrite writes."""
-    return rewrite_ops.change_manifest(_changes(Workspace(spark, root)))
+    return rewrite_ops.change_manifest(_changed_rows(Workspace(spark, root)))
 
 
 def rewrite_size_delta(spark: SparkSession, root: str) -> DataFrame:
     """Changed files and size movement per prod manifest and repository."""
-    return rewrite_ops.rewrite_size_delta(_changes(Workspace(spark, root)))
+    return rewrite_ops.rewrite_size_delta(_changed_rows(Workspace(spark, root)))
 
 
 def rerun_drift(spark: SparkSession, root: str) -> DataFrame:
     """Changed files a second run would change again."""
     ws = Workspace(spark, root)
+    # The de-duplicated change set is a plan boundary: without it Catalyst would inline the first pass's
+    # replacement chain into every use of the second pass's input.
     return rewrite_ops.rerun_drift(_changes(ws), ws.rule_sets, ws.steps)
 
 
 def rerun_convergence(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
     """Passes of the rule set each changed file needs until the text stops changing, up to ``limit``."""
     ws = Workspace(spark, root)
-    return rewrite_ops.rerun_convergence(_changes(ws), ws.rule_sets, limit)
+    return rewrite_ops.rerun_convergence(_changed_rows(ws), ws.rule_sets, limit)
 
 
 def rule_fire_audit(spark: SparkSession, root: str) -> DataFrame:
