@@ -17,12 +17,9 @@ from collections.abc import Sequence
 
 from regatta.functions import pyregex
 
-try:
-    from re import _constants as _C
-    from re import _parser as _P
-except ImportError:  # older Python layouts
-    import sre_constants as _C  # type: ignore[no-redef]
-    import sre_parse as _P  # type: ignore[no-redef]
+# Python's own regex parser (module names of Python 3.11 and later), used to inspect a pattern's structure.
+from re import _constants as _C
+from re import _parser as _P
 
 _PUNCT = set(string.punctuation) | {" "}
 _SIMPLE_ESCAPES = set("tnrf")
