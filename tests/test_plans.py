@@ -5,7 +5,8 @@ import re
 from pyspark.sql import functions as F
 
 from regatta.operators import matching
-from regatta.plans import rewrite, search
+from regatta.operators import rewrite as rewrite_ops
+from regatta.plans import rewrite, rollout, search
 from regatta.plans.workspace import Workspace
 from tests.conftest import data_root
 
@@ -51,3 +52,25 @@ def test_cutoff_reaches_the_scan(spark):
 def test_top_k_limits_before_shuffle(spark):
     plan = search.top_matched_files(spark, data_root("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_rollups_read_search_results_once(spark):
+    """The run summary and resume plan read checkpointed totals: their plans never scan the file table again."""
+    root = data_root("sf0.01")
+    ws = Workspace(spark, root)
+    rollup = matching.repo_rollup(ws.evaluated(("counts", "changed")), with_changes=True)
+    scans = [s for s in formatted(rollup).split("\n(") if "Scan parquet" in s and "source_files" in s]
+    assert len(scans) == 1
+    for job in (rollout.config_run_summary, rollout.resume_plan, rollout.empty_commits):
+        plan = formatted(job(spark, root))
+        assert "source_files" not in plan, job.__name__
+
+
+def test_change_reports_shuffle_no_text(spark):
+    """Reports on the change set that drop the text de-duplicate after dropping it."""
+    ws = Workspace(spark, data_root("sf0.01"), spread_small_inputs=False)
+    rows = rewrite_ops.changed_rows(ws.evaluated(("new_text", "changed"), ("prod",)))
+    for df in (rewrite_ops.change_manifest(rows), rewrite_ops.rewrite_size_delta(rows)):
+        for section in exchange_inputs(formatted(df)):
+            header = section.split("Arguments")[0]
+            assert "content" not in header and "text#" not in header, section[:400]
