@@ -28,6 +28,8 @@ def local_session(cores: int = 8, app: str = "regatta", scratch: str | None = No
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.driver.memory", "16g")
+        # Jobs checkpoint small shared tables; remove those files once the DataFrame is garbage-collected.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
