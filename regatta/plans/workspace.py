@@ -1,7 +1,9 @@
 """Shared inputs of the jobs: tables, validated manifests and repositories, rule sets and in-scope files.
 
-A ``Workspace`` builds each derived DataFrame once per job.  Only the rule table, which is small and fixed, is
-collected to the driver, after a size check, to ship the rules with the regex UDF.
+A ``Workspace`` builds each derived DataFrame once per job.  Only the rule and manifest tables, which are small
+and fixed, are collected to the driver, after a size check, to ship the rules with the regex UDF.  Tables that
+grow with the data but are read in several branches (the repository scope, per-repository totals) are
+checkpointed into ``spark.checkpoint.dir`` instead.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from regatta.operators import configs as config_ops
 from regatta.operators import files as file_ops
 from regatta.operators import matching, scope as scope_ops
 from regatta.operators.partitioning import BROADCAST_MAX_ROWS, sized_broadcast, spread
-from regatta.session import bound_arrow_batches, ship_library
+from regatta.session import bound_arrow_batches, ensure_checkpoint_dir, ship_library
 from regatta.sources.tables import read_table
 
 # Bounds on the rule and manifest tables, which are collected and shipped to every task with the regex UDF.
@@ -45,6 +47,7 @@ class Workspace:
         self._tables: dict[str, DataFrame] = {}
         ship_library(spark)
         bound_arrow_batches(spark)
+        ensure_checkpoint_dir(spark)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:

@@ -49,6 +49,8 @@ def ensure_checkpoint_dir(spark: SparkSession, scratch: str | None = None) -> st
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if scratch is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder; jobs keep their intermediate tables there")
     base = scratch or tempfile.mkdtemp(prefix="regatta-ckpt-")
     spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
