@@ -38,7 +38,8 @@ def rule_lint(checked: DataFrame) -> DataFrame:
 
 
 def load_run_configs(run_configs: DataFrame, checked: DataFrame) -> DataFrame:
-    """Validate manifests before any repository is touched.
+    """Validate manifests before any repository is touched.  ``checked`` is the rule table, whose size the
+    caller bounds; its per-set summary is broadcast.
 
     mode is stripped and lower-cased (null means prod).  A manifest is rejected for an unknown mode, or when a
     rule of its set has a null template or a template naming a group its pattern lacks; both fail at run time.
@@ -51,7 +52,7 @@ def load_run_configs(run_configs: DataFrame, checked: DataFrame) -> DataFrame:
     mode = F.coalesce(norm_label(F.col("mode")), F.lit("prod"))
     pr = F.col("pull_request")
     return (
-        run_configs.join(per_set, "rule_set_id", "left")
+        run_configs.join(F.broadcast(per_set), "rule_set_id", "left")
         .withColumn("mode", mode)
         .withColumn(
             "reject_reason",
@@ -82,10 +83,13 @@ CONFIG_COLUMNS = ["config_id", "mode", "accepted", "reject_reason", "rule_count"
 
 
 def config_rules(run_configs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each manifest's rules in application order; ``step`` is the 0-based position by (rule_ord, rule_id)."""
+    """Each manifest's rules in application order; ``step`` is the 0-based position by (rule_ord, rule_id).
+
+    ``rules`` is the size-bounded rule table, broadcast to the manifests.
+    """
     order = Window.partitionBy("config_id").orderBy("rule_ord", "rule_id")
     return (
         run_configs.select("config_id", "rule_set_id")
-        .join(rules, "rule_set_id")
+        .join(F.broadcast(rules), "rule_set_id")
         .withColumn("step", (F.row_number().over(order) - 1).cast("int"))
     )
