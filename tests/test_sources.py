@@ -62,12 +62,14 @@ def test_tree_scan(spark):
     os.symlink(os.path.join(root, "1", "src"), os.path.join(root, "1", "src-link"))
     os.makedirs(os.path.join(root, "2"))
     ids = spark.range(1, 4).select(F.col("id").alias("repo_id"))
-    rows = {r.path: r for r in scan.scan_trees(spark, root, ids).collect()}
     visible = {p for p in files if not p.startswith(".github/") and "/.cache/" not in p}
-    assert set(rows) == visible | {"dangling", "src/gone"}
-    assert rows["dangling"].error is not None and rows["dangling"].n_bytes is None
-    assert rows["src/gone"].error is not None
-    assert rows["empty.txt"].n_bytes == 0 and rows["empty.txt"].md5 == "d41d8cd98f00b204e9800998ecf8427e"
-    assert rows["blob.bin"].n_bytes == 2
-    with_hidden = {r.path for r in scan.scan_trees(spark, root, ids, include_hidden=True).collect()}
-    assert with_hidden == set(files) | {"dangling", "src/gone"}
+    # The listing is split at different depths; the result must not depend on where.
+    for depth in (1, 2, 3):
+        rows = {r.path: r for r in scan.scan_trees(spark, root, ids, split_depth=depth).collect()}
+        assert set(rows) == visible | {"dangling", "src/gone"}, depth
+        assert rows["dangling"].error is not None and rows["dangling"].n_bytes is None
+        assert rows["src/gone"].error is not None
+        assert rows["empty.txt"].n_bytes == 0 and rows["empty.txt"].md5 == "d41d8cd98f00b204e9800998ecf8427e"
+        assert rows["blob.bin"].n_bytes == 2
+        with_hidden = {r.path for r in scan.scan_trees(spark, root, ids, include_hidden=True, split_depth=depth).collect()}
+        assert with_hidden == set(files) | {"dangling", "src/gone"}, depth
