@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from regatta.sources import manifests, scan
@@ -73,3 +74,9 @@ def test_tree_scan(spark):
         assert rows["blob.bin"].n_bytes == 2
         with_hidden = {r.path for r in scan.scan_trees(spark, root, ids, include_hidden=True, split_depth=depth).collect()}
         assert with_hidden == set(files) | {"dangling", "src/gone"}, depth
+
+
+def test_tree_scan_rejects_split_depth_below_one(spark):
+    ids = spark.range(1, 2).select(F.col("id").alias("repo_id"))
+    with pytest.raises(ValueError):
+        scan.scan_trees(spark, tempfile.mkdtemp(), ids, split_depth=0)
