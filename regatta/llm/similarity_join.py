@@ -141,29 +141,32 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     the first pivot stays only if the triangle inequality allows a link to a member outside the pivot's component.
     """
     order = Window.partitionBy("region").orderBy(F.desc("weight"), "id")
-    links, pivots, rest = None, 1, members
+    linked = F.col("common") * 100 >= F.col("joint") * percent
+    known, pivots, rest = None, 1, members.withColumn("component", F.col("id"))
     while True:
         chosen = rest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        chosen = stored(chosen.select("region", F.col("id").alias("pivot"), "place"), "pivots")
-        met = stored(rest.join(chosen, "region").where("id <> pivot"), "meetings")
-        compared = stored(_compare(met.select("id", "pivot").distinct(), sets), "distances")
-        new = compared.where(F.col("common") * 100 >= F.col("joint") * percent).select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-        links = new if links is None else links.unionByName(new)
-        apart = compared.where(F.col("common") * 100 < F.col("joint") * percent)
-        if apart.isEmpty():
+        chosen = stored(chosen.select("region", F.col("id").alias("pivot"), F.col("component").alias("cell"), "place"), "pivots")
+        pairs = rest.join(chosen, "region").where("component <> cell").select("id", "pivot").distinct()
+        if known is not None:
+            pairs = pairs.join(known.select("id", "pivot"), ["id", "pivot"], "left_anti")
+        compared = stored(_compare(pairs, sets), "distances")
+        known = compared if known is None else known.unionByName(compared)
+        links = known.where(linked).select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+        if compared.where(~linked).isEmpty():
             return links
 
         components = connected_components(links)
-        first = met.where("place = 1").join(compared, ["id", "pivot"]).withColumn("distance", 1 - F.col("common") / F.col("joint"))
-        first = first.join(chosen.select("region", F.col("pivot").alias("id")), ["region", "id"], "left_anti")
-        of_pivot = components.select(F.col("id").alias("pivot"), F.col("component").alias("cell"))
-        first = first.join(components, "id", "left").join(of_pivot, "pivot", "left")
-        first = first.withColumns({"component": F.coalesce("component", "id"), "cell": F.coalesce("cell", "pivot")})
-        outside = first.where("component <> cell").groupBy("region").agg(F.min("distance").alias("nearest"))
-        near = F.col("distance") >= F.col("nearest") - (1 - percent / 100) - 1e-9
-        kept = first.join(outside, "region").where((F.col("component") != F.col("cell")) | near)
+        others = rest.drop("component").join(chosen.select("region", F.col("pivot").alias("id")), ["region", "id"], "left_anti")
+        others = others.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        first = chosen.where("place = 1").select("region", "pivot").join(components.withColumnRenamed("id", "pivot"), "pivot", "left")
+        first = first.select("region", "pivot", F.coalesce("component", "pivot").alias("cell"))
+        distance = known.select("id", "pivot", (1 - F.col("common") / F.col("joint")).alias("distance"))
+        placed = others.join(first, "region").join(distance, ["id", "pivot"], "left")
+        outside = placed.where("component <> cell").groupBy("region").agg(F.min("distance").alias("nearest"))
+        hidden = (F.col("component") == F.col("cell")) & (F.col("distance") < F.col("nearest") - (1 - percent / 100) - 1e-9)
+        kept = placed.join(outside, "region").where(~F.coalesce(hidden, F.lit(False)))
         mixed = kept.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rest = stored(kept.join(mixed, "region", "left_semi").select("region", "id", "weight"), "regions")
+        rest = stored(kept.join(mixed, "region", "left_semi").select("region", "id", "weight", "component"), "regions")
         if rest.isEmpty():
             return links
         pivots *= 4
