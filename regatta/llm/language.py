@@ -66,6 +66,8 @@ def _features(data: np.ndarray) -> np.ndarray:
 def train(samples: list[tuple[str, str]]) -> dict:
     """Log probabilities of the features per language, and the scripts each language uses (1 % of its words or more)."""
     languages = sorted({lang for lang, _ in samples})
+    if not languages:
+        return {"languages": []}
     counts = np.zeros((FEATURES + 1, len(languages)))
     scripts = np.zeros(len(languages), np.uint16)
     for k, language in enumerate(languages):
@@ -103,13 +105,13 @@ def word_scores(data: np.ndarray, starts: np.ndarray, model: dict) -> np.ndarray
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The language of each word that maximises the summed scores less ``penalty`` per switch.
 
-    Where no stretch of words favours another language by more than the penalty, one language holds throughout, which
-    prefix sums show without the word-by-word recursion.
+    A path with s switches has at most s + 1 stretches in other languages than the best single one.  Where no stretch gains
+    more than half the penalty, switching never pays, which prefix sums show without the word-by-word recursion.
     """
     base = int(np.argmax(scores.sum(axis=0)))
     gain = np.zeros((len(scores) + 1, scores.shape[1]))
     np.cumsum(scores - scores[:, base : base + 1], axis=0, out=gain[1:])
-    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty:
+    if (gain - np.minimum.accumulate(gain, axis=0)).max() <= penalty / 2:
         return np.full(len(scores), base)
     switched = np.zeros(scores.shape, bool)
     origin = np.zeros(len(scores), np.int64)
@@ -130,6 +132,8 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
 
 def label_texts(texts: pa.Array, model: dict, penalty: float = SWITCH_PENALTY) -> list[dict]:
     """Language, share of letters in it, and character spans (start, end, language) of each text."""
+    if not model["languages"]:
+        return [{"lang": UNDETERMINED, "score": 0.0, "spans": []}] * len(texts)
     lowered = _lower(texts)
     data, offsets = buffers(lowered)
     starts, ends, first = word_ranges(data, offsets, _WORD)
@@ -142,7 +146,7 @@ def label_texts(texts: pa.Array, model: dict, penalty: float = SWITCH_PENALTY) -
     np.cumsum((data & 0xC0) != 0x80, out=characters[1:])
     for i, text in enumerate(lowered):
         a, b = first[i], first[i + 1]
-        if a == b or not names or not ascii_letters[i] and not any(c.isalpha() for c in text.as_py()):
+        if a == b or not ascii_letters[i] and not any(c.isalpha() for c in text.as_py()):
             out.append({"lang": UNDETERMINED, "score": 0.0, "spans": []})
             continue
         path = best_path(scores[a:b], penalty)
