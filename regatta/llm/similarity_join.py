@@ -135,7 +135,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all texts which are linked within any region.
 
-    ``members`` has ``region``, ``id`` and ``weight``, the number of regions a text shares.  The text at the centre of a
+    ``members`` has ``region``, ``id``, ``n``, the size of the set, and ``weight``, the number of regions a text shares.  The text at the centre of a
     group of near copies shares most, so heavy members become pivots first.  A pivot meets every member of its region
     and then leaves it.  Of the others, only members of different components still have to meet.  Someone who is linked with
     the first pivot stays only if the triangle inequality allows a link to a member outside the pivot's component.
@@ -145,28 +145,30 @@ def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     known, pivots, rest = None, 1, members.withColumn("component", F.col("id"))
     while True:
         chosen = rest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        chosen = stored(chosen.select("region", F.col("id").alias("pivot"), F.col("component").alias("cell"), "place"), "pivots")
-        pairs = rest.join(chosen, "region").where("component <> cell").select("id", "pivot").distinct()
+        chosen = stored(chosen.select("region", F.col("id").alias("pivot"), F.col("component").alias("cell"), F.col("n").alias("pivot_n"), "place"), "pivots")
+        # A smaller set can share no more than itself with a larger one.
+        fits = F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent
+        pairs = rest.join(chosen, "region").where("component <> cell").where(fits).select("id", "pivot").distinct()
         if known is not None:
             pairs = pairs.join(known.select("id", "pivot"), ["id", "pivot"], "left_anti")
         compared = stored(_compare(pairs, sets), "distances")
         known = compared if known is None else known.unionByName(compared)
         links = known.where(linked).select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-        if compared.where(~linked).isEmpty():
-            return links
 
         components = connected_components(links)
         others = rest.drop("component").join(chosen.select("region", F.col("pivot").alias("id")), ["region", "id"], "left_anti")
         others = others.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        first = chosen.where("place = 1").select("region", "pivot").join(components.withColumnRenamed("id", "pivot"), "pivot", "left")
-        first = first.select("region", "pivot", F.coalesce("component", "pivot").alias("cell"))
+        first = chosen.where("place = 1").select("region", "pivot", "pivot_n").join(components.withColumnRenamed("id", "pivot"), "pivot", "left")
+        first = first.select("region", "pivot", "pivot_n", F.coalesce("component", "pivot").alias("cell"))
         distance = known.select("id", "pivot", (1 - F.col("common") / F.col("joint")).alias("distance"))
         placed = others.join(first, "region").join(distance, ["id", "pivot"], "left")
-        outside = placed.where("component <> cell").groupBy("region").agg(F.min("distance").alias("nearest"))
+        # Where sizes alone ruled a link out, they give a lower bound of the distance.
+        least = F.coalesce("distance", 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n"))
+        outside = placed.where("component <> cell").groupBy("region").agg(F.min(least).alias("nearest"))
         hidden = (F.col("component") == F.col("cell")) & (F.col("distance") < F.col("nearest") - (1 - percent / 100) - 1e-9)
         kept = placed.join(outside, "region").where(~F.coalesce(hidden, F.lit(False)))
         mixed = kept.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rest = stored(kept.join(mixed, "region", "left_semi").select("region", "id", "weight", "component"), "regions")
+        rest = stored(kept.join(mixed, "region", "left_semi").select("region", "id", "n", "weight", "component"), "regions")
         if rest.isEmpty():
             return links
         pivots *= 4
@@ -194,7 +196,8 @@ def similar_groups(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int = PER
     shared = stored(shared.select("region", "id"), "regions")
     weights = stored(shared.groupBy("id").agg(F.count("*").alias("weight")), "weights")
     sets = texts.join(weights.select("id"), "id", "left_semi").mapInArrow(_sets(ngram), "id bigint, grams binary")
-    links = _join_regions(shared.join(weights, "id"), stored(sets, "ngram-sets"), percent)
+    sizes = described.select("id", "n").distinct()
+    links = _join_regions(shared.join(weights.join(sizes, "id"), "id"), stored(sets, "ngram-sets"), percent)
 
     links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
     joined = described.join(connected_components(links), "id", "left")
