@@ -46,6 +46,9 @@ def rule_engine(rule_sets: dict, fields: tuple[str, ...] = ("counts", "new_text"
     matches the original text at all (a search that stops at the first match).  new_text: the text after the
     rules are chained in order.  fired: per rule, whether its step changed the current text.  changed: new_text
     differs from text.  Only what is asked for is computed and sent back.
+
+    The UDF is marked non-deterministic, which keeps the optimiser from copying the call into filters on its result
+    and running every rule again.
     """
     frozen = freeze(rule_sets)
     want_counts = "counts" in fields
@@ -82,7 +85,7 @@ def rule_engine(rule_sets: dict, fields: tuple[str, ...] = ("counts", "new_text"
                 columns["changed"].append(new_text != value)
         return pd.DataFrame(columns, columns=list(fields))
 
-    return evaluate
+    return evaluate.asNondeterministic()
 
 
 def convergence_engine(rule_sets: dict, limit: int):

@@ -1,7 +1,6 @@
 """Search results: per-file counts and the reports built from them.
 
-The per-file counts come from one evaluation per file of every rule of the file's set: in the JVM for rule sets
-inside the shared core of the Java and Python dialects, otherwise in one Arrow UDF call.  Either way it runs
+The per-file counts come from one Arrow UDF call per file that evaluates every rule of the file's set.  It runs
 map-side on the scanned rows; what leaves the task is keys and counts, never file text.  Repeated listings
 of a file produce identical rows, which are removed on those small rows.
 """
@@ -10,74 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from regatta.functions.native import native_rules
 from regatta.functions.text import top_dir
-from regatta.functions.udfs import EVAL_FIELDS, rule_engine
+from regatta.functions.udfs import rule_engine
 
 FILE_IN_CONFIG = ["config_id", "repo_id", "path"]
 
 
-def evaluate(
-    df: DataFrame,
-    rule_sets: dict,
-    fields: tuple[str, ...],
-    native: bool = True,
-    text_col: str = "text",
-    out: str = "_eval",
-) -> DataFrame:
+def evaluate(df: DataFrame, rule_sets: dict, fields: tuple[str, ...], text_col: str = "text", out: str = "_eval") -> DataFrame:
     """Attach ``out``, the rule engine's struct of the requested fields, for each row's text and rule set.
 
-    Rule sets inside the shared core of the Java and Python dialects are evaluated with Spark's regex functions
-    and never leave the JVM.  Their chain is built one projection per step, so each replacement runs once per
-    row even though the next step and the step's ``fired`` flag both read it (Spark does not merge projections
-    that would repeat an expensive expression).  The other sets go through the Arrow UDF, which receives null
-    text for rows of JVM-evaluated sets.
+    One call evaluates all rules of the row's set, so the plan does not grow with the number of rules.
     """
-    text = F.col(text_col)
-    key = F.col("rule_set_id")
-    natives = {k: (native_rules(rules) if native else None) for k, rules in rule_sets.items()}
-    jvm = {k: rules for k, rules in natives.items() if rules is not None}
-    python_sets = {k: rules for k, rules in rule_sets.items() if natives[k] is None}
-    chain_wanted = any(f in fields for f in ("new_text", "fired", "changed"))
-    steps = max((len(rules) for rules in jvm.values()), default=0) if chain_wanted else 0
-    temp = [f"{out}_s{i}" for i in range(steps + 1)]
-    if jvm and chain_wanted:
-        df = df.withColumn(temp[0], F.when(key.isin(*jvm), text))
-        for i in range(steps):
-            current = F.col(temp[i])
-            cases = None
-            for k, rules in jvm.items():
-                if i < len(rules) and rules[i].pattern and rules[i].template is not None:
-                    branch = F.regexp_replace(current, F.lit(rules[i].pattern), F.lit(rules[i].template))
-                    cases = F.when(key == k, branch) if cases is None else cases.when(key == k, branch)
-            df = df.withColumn(temp[i + 1], current if cases is None else cases.otherwise(current))
-    expr = None
-    for k, rules in jvm.items():
-        parts = {}
-        if "counts" in fields:
-            parts["counts"] = F.array(
-                *[F.regexp_count(text, F.lit(r.pattern)).cast("bigint") if r.pattern else F.lit(0).cast("bigint") for r in rules]
-            )
-        if "hits" in fields:
-            parts["hits"] = F.array(*[text.rlike(r.pattern) if r.pattern else F.lit(False) for r in rules])
-        if "new_text" in fields:
-            parts["new_text"] = F.col(temp[-1])
-        if "fired" in fields:
-            parts["fired"] = F.array(*[F.col(temp[i + 1]) != F.col(temp[i]) for i in range(len(rules))])
-        if "changed" in fields:
-            parts["changed"] = F.col(temp[-1]) != text
-        branch = F.struct(*[parts[f].alias(f) for f in fields])
-        expr = F.when(key == k, branch) if expr is None else expr.when(key == k, branch)
-    if python_sets:
-        python_text = F.when(~key.isin(*jvm), text) if jvm else text
-        python = rule_engine(python_sets, fields)(python_text, key)
-        expr = python if expr is None else expr.otherwise(python)
-    if expr is None:
-        expr = F.lit(None).cast(T.StructType([T.StructField(f, EVAL_FIELDS[f]) for f in fields]))
-    df = df.withColumn(out, expr)
-    return df.drop(*temp) if jvm and chain_wanted else df
+    return df.withColumn(out, rule_engine(rule_sets, fields)(F.col(text_col), F.col("rule_set_id")))
 
 
 def file_match_counts(evaluated: DataFrame, steps: DataFrame) -> DataFrame:

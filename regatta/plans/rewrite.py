@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,12 +155,14 @@ def refresh_change_set(spark: SparkSession, root: str, store: VersionedTable) ->
     version, cutoff = found
     fresh_filter = F.col("modified_at") > F.lit(cutoff) if cutoff is not None else None
     ws = Workspace(spark, root, files_where=fresh_filter)
-    fresh_keys = ws.scoped().select(*FILE_IN_CONFIG).distinct()
+    source = ws.table("source_files")
+    newer = source if fresh_filter is None else source.where(fresh_filter)
+    # Also files that have become unreadable or left the scope lose their stored rows.
+    fresh_keys = newer.select("repo_id", "path").distinct()
     fresh_rows = _changes(ws).select(*INCREMENTAL_COLUMNS)
     stored = store.read(version)
-    merged = stored.join(fresh_keys, FILE_IN_CONFIG, "left_anti").unionByName(fresh_rows)
-    newest = ws.table("source_files").where(fresh_filter if fresh_filter is not None else F.lit(True))
-    new_cutoff = newest.agg(F.max("modified_at")).first()[0] or cutoff
+    merged = stored.join(fresh_keys, ["repo_id", "path"], "left_anti").unionByName(fresh_rows)
+    new_cutoff = newer.agg(F.max("modified_at")).first()[0] or cutoff
     new_version = store.commit(merged, new_cutoff)
     return store.read(new_version)
 
@@ -181,13 +184,16 @@ def run_rewrite_job(spark: SparkSession, root: str, dest: str) -> dict[str, str]
 
     One regex pass over the in-scope files feeds every output: its small per-file results (counts, and the new
     text of changed prod files only) are checkpointed to the shared checkpoint folder, which also cuts the
-    lineage.  Outputs go to new folders below ``dest``; an existing output fails the job instead of being
-    replaced, and no input is ever modified, so a re-run after a stop into a fresh folder gives the same files
-    and never applies rules twice.  Dev manifests contribute to the report and write no changes.
+    lineage.  Every attempt writes to a folder of its own below ``dest`` and is published by one final record, whose
+    presence fails later runs instead of replacing anything.  No input is ever modified, so a re-run after a stop gives
+    the same files and never applies rules twice.  Dev manifests contribute to the report and write no changes.
     """
     base = dest.rstrip("/")
     if base.startswith(root.rstrip("/") + "/") or base == root.rstrip("/"):
         raise ValueError("the rewrite writes to a new location, never into its input folder")
+    published = VersionedTable(spark, base)
+    if published.latest() is not None:
+        raise FileExistsError(f"{base} already holds a finished rewrite")
     ws = Workspace(spark, root)
     evaluated = ws.evaluated(("counts", "new_text", "changed"))
     writes = (F.col("mode") == "prod") & F.col("_eval.changed")
@@ -205,7 +211,8 @@ def run_rewrite_job(spark: SparkSession, root: str, dest: str) -> dict[str, str]
         F.when(writes, utf8_length(F.col("text"))).alias("old_bytes"),
         F.when(writes, F.md5(F.coalesce(F.col("content"), F.lit(b"").cast("binary")))).alias("old_md5"),
     ).checkpoint()
-    outputs = {name: f"{base}/{name}" for name in ("search_report", "changes", "change_manifest", "errors")}
+    attempt = f"{base}/attempt-{uuid.uuid4().hex[:12]}"
+    outputs = {name: f"{attempt}/{name}" for name in ("search_report", "changes", "change_manifest", "errors")}
     fmc = matching.file_match_counts(staged, ws.steps)
     matching.search_report(ws.scope, ws.steps, fmc).write.mode("errorifexists").parquet(outputs["search_report"])
     changes = (
@@ -227,4 +234,5 @@ def run_rewrite_job(spark: SparkSession, root: str, dest: str) -> dict[str, str]
     rewrite_ops.change_manifest(changes).write.mode("errorifexists").parquet(outputs["change_manifest"])
     quarantined = file_ops.quarantine(ws.table("source_files"))
     matching.error_report(quarantined, ws.steps, staged, fmc).write.mode("errorifexists").parquet(outputs["errors"])
+    published.commit(spark.createDataFrame(list(outputs.items()), "output string, path string"))
     return outputs

@@ -84,3 +84,14 @@ def test_matches_python_re(text, rules):
         assert f == (result != current)
         current = result
     assert new_text == current
+
+
+def test_repeated_groups_on_long_text_and_many_rules(spark):
+    from regatta.operators.matching import evaluate
+
+    rules = [(1, "(ab|cd)+", "x")] + [(i, f"word{i}", "y") for i in range(2, 51)]
+    df = spark.createDataFrame([("ab" * 500_000, 1)], "text string, rule_set_id long")
+    done = evaluate(df, {1: rules}, ("counts", "new_text", "changed")).where("_eval.changed")
+    assert done._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    row = done.select("_eval").first()._eval
+    assert row.counts[0] == 1 and row.new_text == "x"

@@ -73,3 +73,49 @@ def test_ingest_job(spark):
     assert corpus.count() == corpus.select("repo_id", "path").distinct().count() == search.ingest_source_files(spark, root).count()
     quarantine = spark.read.parquet(outputs["quarantine"])
     assert quarantine.count() == read_table(spark, root, "source_files").where("read_error is not null").select("repo_id", "path").distinct().count()
+
+
+def test_commit_after_a_stop(spark):
+    from regatta.plans.versioned import VersionedTable
+
+    path = os.path.join(tempfile.mkdtemp(prefix="stopped-"), "table")
+    table = VersionedTable(spark, path)
+    assert table.commit(spark.range(3)) == 1
+    spark.range(2).write.parquet(f"{path}/v000002")  # written, but the job stopped before its record
+    assert table.read().count() == 3
+    assert table.commit(spark.range(5)) == 2
+    assert (table.read().count(), table.read(1).count()) == (5, 3)
+
+
+def test_rewrite_after_a_stop(spark, monkeypatch):
+    from regatta.operators import rewrite as rewrite_ops
+
+    root, dest = data_root("sf0.001"), os.path.join(tempfile.mkdtemp(prefix="rewrite-stop-"), "out")
+    with monkeypatch.context() as patch:
+        patch.setattr(rewrite_ops, "change_manifest", lambda changes: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            rewrite.run_rewrite_job(spark, root, dest)
+    outputs = rewrite.run_rewrite_job(spark, root, dest)
+    assert spark.read.parquet(outputs["changes"]).count() == rewrite.apply_rewrites(spark, root).count()
+
+
+def test_refresh_drops_files_that_became_unreadable(spark):
+    import datetime as dt
+
+    from regatta.plans.versioned import VersionedTable
+
+    root, base = data_root("sf0.001"), tempfile.mkdtemp(prefix="refresh-")
+    for name in os.listdir(root):
+        if name != "source_files.parquet":
+            os.symlink(os.path.join(root, name), os.path.join(base, name))
+    store = VersionedTable(spark, os.path.join(base, "store"))
+    rewrite.build_change_set(spark, root, store, dt.datetime(2100, 1, 1))
+    lost = store.read().select("repo_id", "path").first()
+    files = read_table(spark, root, "source_files")
+    gone = (F.col("repo_id") == lost.repo_id) & (F.col("path") == lost.path)
+    files = files.withColumn("modified_at", F.when(gone, F.lit(dt.datetime(2101, 1, 1))).otherwise(F.col("modified_at")))
+    files = files.withColumn("read_error", F.when(gone, "gone").otherwise(F.col("read_error")))
+    files.withColumn("content", F.when(~gone, F.col("content"))).write.parquet(os.path.join(base, "source_files.parquet"))
+    before = store.read().count()
+    refreshed = rewrite.refresh_change_set(spark, base, store)
+    assert refreshed.where(gone).isEmpty() and 0 < before - refreshed.count() <= 6
