@@ -1,9 +1,9 @@
 """Exact join of texts by the Jaccard similarity of their word n-grams.
 
 Unrelated texts all have distance 1 from each other, so no pivot can tell them apart by whole sets.  First regions
-therefore come from the sets' restrictions: the n-grams fall into more classes than two similar sets can have
-differences, so such sets agree in some class, and texts that agree in a class share a region.  Within a region
-the Jaccard distance works as a metric: members are compared with pivots; by the triangle inequality a member
+therefore come from the n-grams: put in one common order, rarest first, two similar sets share an n-gram among their
+first few, and its place in both tells how much they can still have in common.  Each shared n-gram opens a region.  Within
+a region the Jaccard distance works as a metric: members are compared with pivots; by the triangle inequality a member
 that is too far from a pivot can only be linked to members in a window of distances, and what remains of the region is joined
 again with new pivots until nothing is left to compare.
 """
@@ -11,11 +11,10 @@ again with new pivots until nothing is left to compare.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regatta.llm.components import connected_components
@@ -25,7 +24,8 @@ from regatta.session import bound_arrow_batches, ship_library
 
 NGRAM_WORDS = 5
 PERCENT = 80
-SPARE_CLASSES = 2
+COUNTERS = 1 << 19
+LEADING = np.uint64(64 - 19)
 SEEN_SETS = 1 << 18
 
 
@@ -38,169 +38,232 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield shingles(words[a:b], size)
 
 
-@lru_cache(1 << 16)
-def size_class(n: int, percent: int) -> tuple[int, int, int]:
-    """Number of the size class of a set, and the largest sizes of this class and the next.
+def first_places(grams: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The n-grams of a set that come first in the common order; a similar set has one of them among its own.
 
-    Sizes of similar sets lie in the same or in neighbouring classes.
+    ``levels`` says how frequent the n-grams with the same leading bits are; equally frequent ones follow by value.
     """
-    number, top = 0, 100 // percent
-    while top < n:
-        number, top = number + 1, max((top + 1) * 100 // percent, top + 1)
-    return number, top, max((top + 1) * 100 // percent, top + 1)
+    spare = len(grams) - -(-len(grams) * percent // 100) + 1 if len(grams) else 0
+    return grams[np.argsort(levels[grams >> LEADING], kind="stable")[:spare]]
 
 
-def region_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the regions of a set: one per class of n-grams, for its own size class and the one below.
+def parity(grams: np.ndarray) -> bytes:
+    """One bit for about every n-gram: whether an odd number of n-grams falls on it.
 
-    Of two sets with at most d differences, at most d classes differ.  With d + 1 + spare classes, more than ``spare`` agree;
-    agreeing on nothing tells nothing, so empty classes only get a key in a set with more than ``spare`` of them.
+    Each difference of two sets changes one bit, so the sets differ at least as much as their bits do.
     """
-    number, own, following = size_class(len(grams), percent)
-    keys = []
-    for pair, largest in ((number, following), (number - 1, own)):
-        differences = 2 * largest * (100 - percent) // (100 + percent)
-        if pair < 0 or differences == 0:
-            continue
-        classes = differences + 1 + SPARE_CLASSES
-        bounds = np.searchsorted((grams >> np.uint64(32)) * np.uint64(classes) >> np.uint64(32), np.arange(classes + 1))
-        sums = np.zeros(len(grams) + 1, np.uint64)
-        np.cumsum(mix(grams), out=sums[1:])
-        filled = np.diff(bounds) > 0
-        if classes - filled.sum() > SPARE_CLASSES:
-            filled[:] = True
-        labels = mix(np.flatnonzero(filled).astype(np.uint64) + np.uint64((pair + 1) << 32))
-        keys.append(mix((sums[bounds[1:]] - sums[bounds[:-1]])[filled] + labels))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    size = 1 << max(6, (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _set_id(grams: np.ndarray) -> int:
+    return int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(ngram_sets(batch.column(1), size))
-            whole = np.array([mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0] if len(s) else 0 for s in sets], np.uint64)
-            n = np.array([len(s) for s in sets], np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(whole.view(np.int64))], names=["id", "n", "whole"])
+            columns = [
+                batch.column(0),
+                pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([parity(s) for s in sets], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "id", "n", "bits"])
 
     return describe
 
 
-def _regions(size: int, percent: int):
+def _count(size: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            grams = np.concatenate([np.zeros(0, np.uint64), *ngram_sets(batch.column(0), size)])
+            counts += np.bincount((grams >> LEADING).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], names=["counter", "n"])
+
+    return count
+
+
+def frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
+    """How frequent n-grams are in all texts, on a logarithmic scale, in a table of fixed size."""
+    counts = texts.select("text").mapInArrow(_count(size), "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    found = counts.toArrow()
+    levels = np.zeros(COUNTERS, np.uint8)
+    levels[found["counter"].to_numpy()] = 4 * np.log2(found["n"].to_numpy())
+    return levels
+
+
+def _regions(size: int, percent: int, shared):
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            keys = []
-            for grams in ngram_sets(batch.column(1), size):
-                # The first of the equal sets that a task sees stands for all of them.
-                known = grams.tobytes() if len(grams) < 4 else (len(grams), int(grams[0]), int(grams[-1]), int(grams.sum()))
-                keys.append(grams[:0] if known in seen else region_keys(grams, percent))
-                seen.add(known)
+            keys, ids, sizes, reach = [np.zeros(0, np.uint64)], [], [], []
+            for grams in ngram_sets(batch.column(0), size):
+                # Equal sets have the same regions; a task gives them once.
+                own = _set_id(grams) if len(grams) else None
+                if own is None or own in seen:
+                    continue
+                seen.add(own)
+                keys.append(first_places(grams, shared.value, percent))
+                ids.append(own)
+                sizes.append(len(grams))
+                reach.append(len(grams) - np.arange(len(keys[-1])))
             if len(seen) > SEEN_SETS:
                 seen.clear()
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(k) for k in keys])
-            flat = np.concatenate(keys).astype(np.uint64, copy=False).view(np.int64) if keys else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(ids, pa.int64())], names=["region", "id"])
+            times = [len(k) for k in keys[1:]]
+            columns = [
+                pa.array(np.concatenate(keys).view(np.int64)),
+                pa.array(np.repeat(np.array(ids, np.int64), times)),
+                pa.array(np.repeat(np.array(sizes, np.int32), times)),
+                pa.array(np.concatenate([np.zeros(0, np.int32), *reach]).astype(np.int32)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["region", "id", "n", "reach"])
 
     return regions
 
 
-def _sets(size: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = pa.array([s.tobytes() for s in ngram_sets(batch.column(1), size)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), grams], names=["id", "grams"])
-
-    return sets
-
-
-def _common(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Number of common n-grams of each pair of sets."""
+def _differing_bits(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Number of differing parity bits of each pair; the longer one is folded to the length of the other."""
     counts = []
-    for a, b in zip(left, right, strict=True):
-        both = np.concatenate([np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)])
-        both.sort(kind="stable")
-        counts.append(int((both[1:] == both[:-1]).sum()))
+    for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
+        short, long = sorted((a, b), key=len)
+        size, bits = len(short), int.from_bytes(short)
+        for i in range(0, len(long), size):
+            bits ^= int.from_bytes(long[i : i + size])
+        counts.append(bits.bit_count())
     return pa.array(counts, pa.int64())
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the distance of ``id`` and ``pivot`` and whether they are linked, by whole numbers."""
-    left, right = sets.select("id", F.col("grams").alias("_left")), sets.select(F.col("id").alias("pivot"), F.col("grams").alias("_right"))
-    joined = pairs.join(left, "id").join(right, "pivot")
-    common = joined.withColumn("common", F.arrow_udf(_common, "bigint")("_left", "_right"))
-    union = (F.length("_left") + F.length("_right")) / 8 - F.col("common")
-    return common.select("id", "pivot", "common", union.cast("long").alias("joint"))
+def _common(size: int):
+    def common(left: pa.Array, right: pa.Array) -> pa.Array:
+        """Number of common n-grams of each pair of texts."""
+        right = right.dictionary_encode()
+        pivots = list(ngram_sets(right.dictionary, size))
+        counts = []
+        for a, i in zip(ngram_sets(left, size), right.indices.to_pylist(), strict=True):
+            both = np.concatenate([a, pivots[i]])
+            both.sort(kind="stable")
+            counts.append(int((both[1:] == both[:-1]).sum()))
+        return pa.array(counts, pa.int64())
+
+    return common
 
 
-def _join_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all texts which are linked within any region.
+def _compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, ngram: int, percent: int) -> DataFrame:
+    """Add ``least``, a lower bound of the distance of ``id`` and ``pivot``, and ``distance`` and ``linked`` where it leaves a link open.
 
-    ``members`` has ``region``, ``id``, ``n``, the size of the set, and ``weight``, the number of regions a text shares.  The text at the centre of a
-    group of near copies shares most, so heavy members become pivots first.  A pivot meets every member of its region
-    and then leaves it.  Of the others, only members of different components still have to meet.  Someone who is linked with
-    the first pivot stays only if the triangle inequality allows a link to a member outside the pivot's component.
+    The parity bits, a small part of the size of the texts, rule out nearly all pairs that are not linked.
+    """
+    both = F.col("n") + F.col("pivot_n")
+    bits = pairs.join(sets.select("id", "bits"), "id").join(sets.select(F.col("id").alias("pivot"), F.col("bits").alias("_bits")), "pivot")
+    bits = bits.withColumn("apart", F.arrow_udf(_differing_bits, "bigint")("bits", "_bits")).drop("bits", "_bits")
+    bits = stored(bits.withColumn("open", (both - F.col("apart")) * 100 >= (both + F.col("apart")) * percent), "bounds")
+    joined = bits.where("open").select("id", "pivot", "n", "pivot_n").join(texts.select("id", "text"), "id")
+    joined = joined.join(texts.select(F.col("id").alias("pivot"), F.col("text").alias("_text")), "pivot")
+    exact = joined.withColumn("common", F.arrow_udf(_common(ngram), "bigint")("text", "_text"))
+    exact = exact.withColumn("joint", both - F.col("common"))
+    exact = exact.withColumn("distance", 1 - F.col("common") / F.col("joint"))
+    exact = exact.select("id", "pivot", F.col("distance").alias("least"), "distance", (F.col("common") * 100 >= F.col("joint") * percent).alias("linked"))
+    least = (2 * F.col("apart") / (both + F.col("apart"))).alias("least")
+    return exact.unionByName(bits.where("not open").select("id", "pivot", least, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("linked")))
+
+
+def _join_regions(members: DataFrame, sets: DataFrame, texts: DataFrame, ngram: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all sets which are linked within any region.
+
+    ``members`` has ``region``, ``id``, ``n``, the size of the set, ``reach``, how many of its n-grams do not come before that of the region, and
+    ``weight``, the number of regions a set shares.  The text at the centre of a group of near copies shares most, so heavy
+    members become pivots first.  A pivot meets every member of its region and then leaves it.  Of the others, only members
+    of different components still have to meet.  Someone who is linked with the first pivot stays only if the triangle
+    inequality allows a link to a member outside the pivot's component.
     """
     order = Window.partitionBy("region").orderBy(F.desc("weight"), "id")
-    linked = F.col("common") * 100 >= F.col("joint") * percent
     known, pivots, rest = None, 1, members.withColumn("component", F.col("id"))
     while True:
         chosen = rest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
-        chosen = stored(chosen.select("region", F.col("id").alias("pivot"), F.col("component").alias("cell"), F.col("n").alias("pivot_n"), "place"), "pivots")
-        # A smaller set can share no more than itself with a larger one.
-        fits = F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent
-        pairs = rest.join(chosen, "region").where("component <> cell").where(fits).select("id", "pivot").distinct()
+        chosen = chosen.select(
+            "region", "place", F.col("id").alias("pivot"), F.col("component").alias("cell"), F.col("n").alias("pivot_n"), F.col("reach").alias("pivot_reach")
+        )
+        chosen = stored(chosen, "pivots")
+        # Before the first n-gram that two sets share, they have nothing in common.
+        fits = F.least("reach", "pivot_reach") * (100 + percent) >= (F.col("n") + F.col("pivot_n")) * percent
+        pairs = rest.join(chosen, "region").where("component <> cell").where(fits).select("id", "pivot", "n", "pivot_n").distinct()
         if known is not None:
             pairs = pairs.join(known.select("id", "pivot"), ["id", "pivot"], "left_anti")
-        compared = stored(_compare(pairs, sets), "distances")
+        compared = stored(_compare(pairs, sets, texts, ngram, percent), "distances")
         known = compared if known is None else known.unionByName(compared)
-        links = known.where(linked).select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+        links = known.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
 
         components = connected_components(links)
         others = rest.drop("component").join(chosen.select("region", F.col("pivot").alias("id")), ["region", "id"], "left_anti")
         others = others.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         first = chosen.where("place = 1").select("region", "pivot", "pivot_n").join(components.withColumnRenamed("id", "pivot"), "pivot", "left")
         first = first.select("region", "pivot", "pivot_n", F.coalesce("component", "pivot").alias("cell"))
-        distance = known.select("id", "pivot", (1 - F.col("common") / F.col("joint")).alias("distance"))
-        placed = others.join(first, "region").join(distance, ["id", "pivot"], "left")
-        # Where sizes alone ruled a link out, they give a lower bound of the distance.
-        least = F.coalesce("distance", 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n"))
+        placed = others.join(first, "region").join(known.drop("linked"), ["id", "pivot"], "left")
+        # Sets that never met have at least the distance that their sizes tell.
+        least = F.coalesce("least", 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n"))
         outside = placed.where("component <> cell").groupBy("region").agg(F.min(least).alias("nearest"))
         hidden = (F.col("component") == F.col("cell")) & (F.col("distance") < F.col("nearest") - (1 - percent / 100) - 1e-9)
         kept = placed.join(outside, "region").where(~F.coalesce(hidden, F.lit(False)))
-        mixed = kept.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rest = stored(kept.join(mixed, "region", "left_semi").select("region", "id", "n", "weight", "component"), "regions")
+        mixed = kept.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("smallest"))
+        kept = kept.join(mixed.where("low < high").select("region", "smallest"), "region").where(_has_partner(percent))
+        rest = stored(kept.select("region", "id", "n", "reach", "weight", "component"), "regions")
         if rest.isEmpty():
             return links
         pivots *= 4
 
 
+def _has_partner(percent: int) -> Column:
+    """Whether a member could be linked with one of the smallest size in its region; larger ones must share even more."""
+    return F.col("reach") * (100 + percent) >= (F.col("n") + F.col("smallest")) * percent
+
+
 def similar_groups(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int = PERCENT) -> DataFrame:
     """Per row of (doc_id, text): ``n_shingles``, the size of its n-gram set, and ``component_id``.
 
     Two texts are linked if their sets share at least ``percent`` per cent of their union; the component is the
     smallest doc_id that links reach.  A text with fewer words than an n-gram is one n-gram; one without words is linked
-    with nothing.  Equal sets are collapsed before the join, so exact copies cost one comparison.
+    with nothing.  Rows of the same doc_id count as linked.  Equal sets are one member of the join, so exact copies cost no comparison.
     """
     spark = docs.sparkSession
     ship_library(spark)
     bound_arrow_batches(spark)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    described = stored(texts.mapInArrow(_describe(ngram), "id bigint, n bigint, whole bigint"), "ngram-sets")
-    classes = described.where("n > 0").groupBy("whole", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    copies = described.where("n > 0").join(classes.where("copies > 1"), ["whole", "n"]).where("id <> first").select("id", "first")
-    copies = stored(copies, "copies")
-
-    several = F.count("*").over(Window.partitionBy("region"))
-    shared = texts.mapInArrow(_regions(ngram, percent), "region bigint, id bigint").withColumn("members", several).where("members > 1")
-    shared = shared.join(copies.select("id"), "id", "left_anti").withColumn("members", several).where("members > 1")
-    shared = stored(shared.select("region", "id"), "regions")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    described = stored(texts.mapInArrow(_describe(ngram), "doc_id bigint, id bigint, n bigint, bits binary"), "ngram-sets")
+
+    levels = spark.sparkContext.broadcast(frequency_levels(texts, ngram))
+    region = Window.partitionBy("region")
+    shared = texts.select("text").mapInArrow(_regions(ngram, percent, levels), "region bigint, id bigint, n int, reach int")
+    shared = shared.withColumn("smallest", F.min("n").over(region)).where(_has_partner(percent))
+    several = F.min("id").over(region) < F.max("id").over(region)
+    shared = stored(shared.withColumn("several", several).where("several").select("region", "id", "n", "reach").distinct(), "regions")
     weights = stored(shared.groupBy("id").agg(F.count("*").alias("weight")), "weights")
-    sets = texts.join(weights.select("id"), "id", "left_semi").mapInArrow(_sets(ngram), "id bigint, grams binary")
-    sizes = described.select("id", "n").distinct()
-    links = _join_regions(shared.join(weights.join(sizes, "id"), "id"), stored(sets, "ngram-sets"), percent)
-
-    links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("first").alias("b")))
-    joined = described.join(connected_components(links), "id", "left")
-    return joined.select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+    sets = described.join(weights, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
+    sets = stored(sets, "members")
+    member_texts = texts.join(sets.select("doc_id"), "doc_id", "left_semi").mapInArrow(_identified(ngram), "id bigint, text string")
+    member_texts = stored(member_texts.dropDuplicates(["id"]), "member-texts")
+    links = _join_regions(shared.join(weights, "id"), sets, member_texts, ngram, percent)
+
+    # Different texts under one doc_id belong together.
+    known = described.where("n > 0").select("doc_id", "id")
+    same = known.groupBy("doc_id").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    same = known.join(same.select("doc_id", "a"), "doc_id").select("a", F.col("id").alias("b"))
+    components = connected_components(links.unionByName(same))
+    placed = described.join(components, "id", "left").select("doc_id", "n", F.coalesce("component", "id").alias("component"))
+    smallest = placed.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("rows")).where("rows > 1")
+    return placed.join(smallest, "component", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
     )
+
+
+def _identified(size: int):
+    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [_set_id(s) if len(s) else None for s in ngram_sets(batch.column(1), size)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), batch.column(1)], names=["id", "text"])
+
+    return identified
