@@ -156,13 +156,20 @@ def _common(size: int):
 def _compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, ngram: int, percent: int) -> DataFrame:
     """Add ``least``, a lower bound of the distance of ``id`` and ``pivot``, and ``distance`` and ``linked`` where it leaves a link open.
 
-    The parity bits, a small part of the size of the texts, rule out nearly all pairs that are not linked.
+    The parity bits, a small part of the size of the texts, rule out nearly all pairs that are not linked; only what they
+    leave open needs the texts.
     """
     both = F.col("n") + F.col("pivot_n")
     bits = pairs.join(sets.select("id", "bits"), "id").join(sets.select(F.col("id").alias("pivot"), F.col("bits").alias("_bits")), "pivot")
     bits = bits.withColumn("apart", F.arrow_udf(_differing_bits, "bigint")("bits", "_bits")).drop("bits", "_bits")
     bits = stored(bits.withColumn("open", (both - F.col("apart")) * 100 >= (both + F.col("apart")) * percent), "bounds")
-    joined = bits.where("open").select("id", "pivot", "n", "pivot_n").join(texts.select("id", "text"), "id")
+    left = bits.where("open").select("id", "pivot", "n", "pivot_n")
+    wanted = left.select("id").unionByName(left.select(F.col("pivot").alias("id"))).distinct()
+    # Once the list is written, its size is known, so that a short one spares the texts a shuffle.
+    wanted = stored(sets.join(wanted, "id", "left_semi").select("doc_id"), "open-ids")
+    wanted = texts.join(wanted, "doc_id", "left_semi")
+    texts = stored(wanted.mapInArrow(_identified(ngram), "id bigint, text string").dropDuplicates(["id"]), "open-texts")
+    joined = left.join(texts, "id")
     joined = joined.join(texts.select(F.col("id").alias("pivot"), F.col("text").alias("_text")), "pivot")
     exact = joined.withColumn("common", F.arrow_udf(_common(ngram), "bigint")("text", "_text"))
     exact = exact.withColumn("joint", both - F.col("common"))
@@ -244,9 +251,7 @@ def similar_groups(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int = PER
     weights = stored(shared.groupBy("id").agg(F.count("*").alias("weight")), "weights")
     sets = described.join(weights, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
     sets = stored(sets, "members")
-    member_texts = texts.join(sets.select("doc_id"), "doc_id", "left_semi").mapInArrow(_identified(ngram), "id bigint, text string")
-    member_texts = stored(member_texts.dropDuplicates(["id"]), "member-texts")
-    links = _join_regions(shared.join(weights, "id"), sets, member_texts, ngram, percent)
+    links = _join_regions(shared.join(weights, "id"), sets, texts, ngram, percent)
 
     # Different texts under one doc_id belong together.
     known = described.where("n > 0").select("doc_id", "id")
