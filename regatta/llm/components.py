@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regatta.llm.storage import stored
+from regatta.llm.storage import cut
 
 
 def _step(links: DataFrame, large: bool) -> DataFrame:
@@ -27,10 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``a`` and ``b`` in any order and number; loops are ignored.  Steps repeat until every
     node hangs directly on the smallest of its component, which takes a number of rounds logarithmic in the graph's size.
     """
-    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
+    links = cut(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     while True:
         # A node with two roots, or a root that hangs on another node, shows that the stars are not complete.
         ends = links.select("a").unionByName(links.select(F.col("b").alias("a")).distinct())
         if ends.groupBy("a").count().where("count > 1").isEmpty():
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        links = stored(_step(_step(links, True), False), "links")
+        links = cut(_step(_step(links, True), False))

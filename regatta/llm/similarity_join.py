@@ -11,6 +11,7 @@ again with new pivots until nothing is left to compare.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regatta.llm.components import connected_components
-from regatta.llm.storage import stored
+from regatta.llm.storage import held, stored
 from regatta.llm.textbatch import NON_SPACE, buffers, mix, shingles, word_hashes, word_ranges
 from regatta.session import bound_arrow_batches, ship_library
 
@@ -153,7 +154,7 @@ def _common(size: int):
     return common
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, ngram: int, percent: int) -> DataFrame:
+def _compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, ngram: int, percent: int, step: ExitStack) -> DataFrame:
     """Add ``least``, a lower bound of the distance of ``id`` and ``pivot``, and ``distance`` and ``linked`` where it leaves a link open.
 
     The parity bits, a small part of the size of the texts, rule out nearly all pairs that are not linked; only what they
@@ -162,11 +163,11 @@ def _compare(pairs: DataFrame, sets: DataFrame, texts: DataFrame, ngram: int, pe
     both = F.col("n") + F.col("pivot_n")
     bits = pairs.join(sets.select("id", "bits"), "id").join(sets.select(F.col("id").alias("pivot"), F.col("bits").alias("_bits")), "pivot")
     bits = bits.withColumn("apart", F.arrow_udf(_differing_bits, "bigint")("bits", "_bits")).drop("bits", "_bits")
-    bits = stored(bits.withColumn("open", (both - F.col("apart")) * 100 >= (both + F.col("apart")) * percent), "bounds")
+    bits = held(bits.withColumn("open", (both - F.col("apart")) * 100 >= (both + F.col("apart")) * percent), step)
     left = bits.where("open").select("id", "pivot", "n", "pivot_n")
     wanted = left.select("id").unionByName(left.select(F.col("pivot").alias("id"))).distinct()
-    # Once the list is written, its size is known, so that a short one spares the texts a shuffle.
-    wanted = stored(sets.join(wanted, "id", "left_semi").select("doc_id"), "open-ids")
+    # As the size of the list is known, a short one spares the texts a shuffle.
+    wanted = held(sets.join(wanted, "id", "left_semi").select("doc_id"), step)
     wanted = texts.join(wanted, "doc_id", "left_semi")
     texts = stored(wanted.mapInArrow(_identified(ngram), "id bigint, text string").dropDuplicates(["id"]), "open-texts")
     joined = left.join(texts, "id")
@@ -195,13 +196,14 @@ def _join_regions(members: DataFrame, sets: DataFrame, texts: DataFrame, ngram:
         chosen = chosen.select(
             "region", "place", F.col("id").alias("pivot"), F.col("component").alias("cell"), F.col("n").alias("pivot_n"), F.col("reach").alias("pivot_reach")
         )
-        chosen = stored(chosen, "pivots")
+        step = ExitStack()
+        chosen = held(chosen, step)
         # Before the first n-gram that two sets share, they have nothing in common.
         fits = F.least("reach", "pivot_reach") * (100 + percent) >= (F.col("n") + F.col("pivot_n")) * percent
         pairs = rest.join(chosen, "region").where("component <> cell").where(fits).select("id", "pivot", "n", "pivot_n").distinct()
         if known is not None:
             pairs = pairs.join(known.select("id", "pivot"), ["id", "pivot"], "left_anti")
-        compared = stored(_compare(pairs, sets, texts, ngram, percent), "distances")
+        compared = stored(_compare(pairs, sets, texts, ngram, percent, step), "distances")
         known = compared if known is None else known.unionByName(compared)
         links = known.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
 
@@ -219,6 +221,7 @@ def _join_regions(members: DataFrame, sets: DataFrame, texts: DataFrame, ngram:
         mixed = kept.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("smallest"))
         kept = kept.join(mixed.where("low < high").select("region", "smallest"), "region").where(_has_partner(percent))
         rest = stored(kept.select("region", "id", "n", "reach", "weight", "component"), "regions")
+        step.close()
         if rest.isEmpty():
             return links
         pivots *= 4
