@@ -190,7 +190,7 @@ def _join_regions(members: DataFrame, sets: DataFrame, texts: DataFrame, ngram:
     inequality allows a link to a member outside the pivot's component.
     """
     order = Window.partitionBy("region").orderBy(F.desc("weight"), "id")
-    known, pivots, rest = None, 1, members.withColumn("component", F.col("id"))
+    known, components, pivots, rest = None, None, 1, members.withColumn("component", F.col("id"))
     while True:
         chosen = rest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
         chosen = chosen.select(
@@ -207,7 +207,8 @@ def _join_regions(members: DataFrame, sets: DataFrame, texts: DataFrame, ngram:
         known = compared if known is None else known.unionByName(compared)
         links = known.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
 
-        components = connected_components(links)
+        if components is None or not compared.where("linked").isEmpty():
+            components = connected_components(links)
         others = rest.drop("component").join(chosen.select("region", F.col("pivot").alias("id")), ["region", "id"], "left_anti")
         others = others.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         first = chosen.where("place = 1").select("region", "pivot", "pivot_n").join(components.withColumnRenamed("id", "pivot"), "pivot", "left")
@@ -218,8 +219,7 @@ def _join_regions(members: DataFrame, sets: DataFrame, texts: DataFrame, ngram:
         outside = placed.where("component <> cell").groupBy("region").agg(F.min(least).alias("nearest"))
         hidden = (F.col("component") == F.col("cell")) & (F.col("distance") < F.col("nearest") - (1 - percent / 100) - 1e-9)
         kept = placed.join(outside, "region").where(~F.coalesce(hidden, F.lit(False)))
-        mixed = kept.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("smallest"))
-        kept = kept.join(mixed.where("low < high").select("region", "smallest"), "region").where(_has_partner(percent))
+        kept = _with_partners(kept, percent)
         rest = stored(kept.select("region", "id", "n", "reach", "weight", "component"), "regions")
         step.close()
         if rest.isEmpty():
@@ -227,6 +227,18 @@ def _join_regions(members: DataFrame, sets: DataFrame, texts: DataFrame, ngram:
         pivots *= 4
 
 
+def _with_partners(members: DataFrame, percent: int) -> DataFrame:
+    """Members that could be linked with a member of another component of their region, by size and reach."""
+    room = F.col("reach") * (100 + percent) - F.col("n") * percent  # what a partner's size may take
+    cells = members.groupBy("region", "component").agg(F.min("n").alias("n"), F.max(room).alias("room"))
+    region = Window.partitionBy("region")
+    small, wide = region.orderBy("n", "component"), region.orderBy(F.desc("room"), "component")
+    other_n = F.when(F.row_number().over(small) == 1, F.lead("n").over(small)).otherwise(F.min("n").over(region))
+    other_room = F.when(F.row_number().over(wide) == 1, F.lead("room").over(wide)).otherwise(F.max("room").over(region))
+    cells = cells.select("region", "component", other_n.alias("other_n"), other_room.alias("other_room"))
+    return members.join(cells, ["region", "component"]).where((room >= F.col("other_n") * percent) & (F.col("other_room") >= F.col("n") * percent))
+
+
 def _has_partner(percent: int) -> Column:
     """Whether a member could be linked with one of the smallest size in its region; larger ones must share even more."""
     return F.col("reach") * (100 + percent) >= (F.col("n") + F.col("smallest")) * percent
