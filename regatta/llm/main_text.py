@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 import xxhash
@@ -20,7 +21,7 @@ from regatta.session import bound_arrow_batches, ship_library
 
 MIN_PAGES = 5
 LOW_IMPORTANCE = 0.2
-NODES = "array<struct<node:bigint,content:bigint,layout:bigint>>"
+NODES = "array<struct<node:bigint,article:bigint,content:bigint,layout:bigint>>"
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>",
@@ -78,8 +79,14 @@ def _style(tag: str, attributes: str) -> tuple[str, bool]:
     return f"{tag}.{re.sub('[0-9]+', '0', names).strip()}", drop
 
 
+def _branches(stack: list[_Node]) -> tuple[int, ...]:
+    """Paths of the open elements that may be site furniture; what an article or main element holds never is."""
+    around = takewhile(lambda n: n.tag not in _MAIN_TAGS, stack[1:])
+    return tuple(n.path for n in around if n.tag not in _NEVER_SITE)
+
+
 def blocks(html: str) -> tuple[list[tuple[int, str, bool, int, tuple]], dict[int, list[str]]]:
-    """Text blocks in page order as (path, text, dropped, main element, paths of all branches), and each node's child styles."""
+    """Text blocks in page order as (path, text, dropped, main element, paths of branches outside articles), and each node's child styles."""
     root = _Node("", 0, False, 0)
     stack, pending, out, layout = [root], [], [], {}
     mains, at, size = 0, 0, len(html)
@@ -89,7 +96,7 @@ def blocks(html: str) -> tuple[list[tuple[int, str, bool, int, tuple]], dict[int
         pending.clear()
         if text:
             top = stack[-1]
-            out.append((top.path, text, any(n.drop for n in stack), max(n.main for n in stack), tuple(n.path for n in stack if n.tag not in _NEVER_SITE)[1:]))
+            out.append((top.path, text, any(n.drop for n in stack), max(n.main for n in stack), _branches(stack)))
 
     while at < size:
         m = _TOKEN.search(html, at)
@@ -150,26 +157,32 @@ def main_text(html: str | None, site_branches: frozenset[int] = frozenset()) ->
     return " ".join(b[1] for b in ([b for b in own if b[3]] or own))
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - 2**63
+
+
 def _style_nodes(html: str | None) -> list[dict]:
-    """One entry per style node of a page: hashes of the text of its branch and of its child styles."""
+    """One entry per style node of a page: hashes of the page's article, of the text of the node's branch and of its child styles."""
     found, layout = blocks(html or "")
     content: dict[int, list[str]] = {}
-    for _, text, dropped, _, branches in found:
-        if not dropped:
-            for path in set(branches):
-                content.setdefault(path, []).append(text)
+    kept = [b for b in found if not b[2]]
+    article = _hash("\n".join(b[1] for b in ([b for b in kept if b[3]] or kept)))
+    for _, text, _, _, branches in kept:
+        for path in set(branches):
+            content.setdefault(path, []).append(text)
     return [
         {
             "node": path,
-            "content": xxhash.xxh64_intdigest("\n".join(texts)) - 2**63,
-            "layout": xxhash.xxh64_intdigest(" ".join(layout.get(path, ()))) - 2**63,
+            "article": article,
+            "content": _hash("\n".join(texts)),
+            "layout": _hash(" ".join(layout.get(path, ()))),
         }
         for path, texts in content.items()
     ]
 
 
 def _nodes(pages: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("node", pa.int64()), ("content", pa.int64()), ("layout", pa.int64())]))
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("node", "article", "content", "layout")]))
     return pa.array([_style_nodes(html) for html in pages.to_pylist()], kind)
 
 
@@ -179,8 +192,11 @@ def _main_text(pages: pa.Array, branches: pa.Array) -> pa.Array:
 
 
 def _entropy(nodes: DataFrame, what: str) -> DataFrame:
-    """Entropy of ``what`` over the pages that hold a node, to the base of their number: 1 if all differ, 0 if none do."""
-    seen = nodes.groupBy("host", "node", what).agg(F.count("*").alias("n"))
+    """Entropy of ``what`` over the articles that a node stands with, to the base of their number: 1 if all differ, 0 if none do.
+
+    Captures of one URL and copies of one article count once, so an article does not look like furniture for being repeated.
+    """
+    seen = nodes.groupBy("host", "node", what).agg(F.least(F.count_distinct("page"), F.count_distinct("article")).alias("n"))
     sums = seen.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
     return sums.where(F.col("pages") >= MIN_PAGES).select(
         "host", "node", (1 - F.col("nlogn") / (F.col("pages") * F.log("pages"))).alias(f"{what}_entropy")
@@ -188,8 +204,10 @@ def _entropy(nodes: DataFrame, what: str) -> DataFrame:
 
 
 def site_branches(pages: DataFrame) -> DataFrame:
-    """Per host, the style nodes of low importance: content and layout that hardly vary between its pages."""
-    nodes = pages.select("host", F.explode(F.arrow_udf(_nodes, NODES)("html")).alias("n")).select("host", "n.*")
+    """Per host, the style nodes of low importance: content and layout that hardly vary between its articles."""
+    nodes = pages.select("host", "url", F.explode(F.arrow_udf(_nodes, NODES)("html")).alias("n")).select("host", "url", "n.*")
+    page = F.when(F.col("url").isNull(), F.col("article")).otherwise(F.xxhash64("url"))
+    nodes = stored(nodes.withColumn("page", page).drop("url").distinct(), "style-nodes")
     low = _entropy(nodes, "content").where(F.col("content_entropy") < LOW_IMPORTANCE)
     both = low.join(_entropy(nodes, "layout").where(F.col("layout_entropy") < LOW_IMPORTANCE), ["host", "node"])
     return both.groupBy("host").agg(F.collect_set("node").alias("site_branches"))
@@ -199,13 +217,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of ``html``, to each page.
 
     A null or empty page gives an empty text.  Pages without a host form one site.  Branches are only judged on
-    nodes that at least ``MIN_PAGES`` pages of the host have, and headings and paragraphs are never judged site furniture.
+    nodes that stand with at least ``MIN_PAGES`` different articles of the host.  Headings, paragraphs and what lies inside
+    an article or main element are never judged site furniture.
     """
     spark = pages.sparkSession
     ship_library(spark)
     bound_arrow_batches(spark)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
-    low = stored(site_branches(pages.select(host.alias("host"), "html")), "site-branches")
+    low = stored(site_branches(pages.select(host.alias("host"), "url", "html")), "site-branches")
     low = low.withColumnRenamed("host", "_host").withColumnRenamed("site_branches", "_site_branches")
     joined = pages.withColumn("_host", host).join(low, "_host", "left")
     return joined.withColumn("text", F.arrow_udf(_main_text, "string")("html", "_site_branches")).drop("_host", "_site_branches")

@@ -132,3 +132,12 @@ def test_site_branches_are_removed_from_pages(spark):
     rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(8)] + [(8, None, None), (9, "http://i.example/", page.format(9))]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Story number 3 of day 3" and found[8] == "" and found[9] == "Visit our shop Story number 9 of day 9"
+
+
+def test_copies_of_an_article_are_not_site_furniture(spark):
+    marked = "<article><h1>T</h1><div class='story'><p>Text</p></div></article>"
+    bare = "<h1>T</h1><div class='story'><p>Text</p></div><div class='latest'>News {}</div>"
+    rows = [(i, f"http://a.example/{i}", marked) for i in range(5)] + [(i, "http://b.example/", bare.format(i)) for i in range(10, 15)]
+    rows += [(i, f"http://c.example/{i}", bare.format(0)) for i in range(20, 50)] + [(50, "http://c.example/", bare.replace("Text", "Other").format(1))]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (found[0], found[10], found[20], found[50]) == ("T Text", "T Text News 10", "T Text News 0", "T Other News 1")
