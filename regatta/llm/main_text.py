@@ -8,8 +8,9 @@ the page, and its branch is dropped.  Elements whose role is plain from tag or c
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
-from itertools import takewhile
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -48,55 +49,78 @@ _DROPPED_WORDS = frozenset(
     " subscription signup popup modal overlay paywall share sharing social related recommended login search pagination"
     " pager skip copyright legal disclaimer".split()
 )
+#: Parts that leave a furniture word in a class or id name its meaning: "site-footer", "share-buttons", but not "no-sidebar".
+_NEUTRAL_WORDS = frozenset(
+    "site page global main primary secondary top bottom left right sticky mobile desktop js google wp block area bar body box button"
+    " buttons container email form group holder icons inner item items label links list media message outer panel articles posts"
+    " stories privacy section slot sub dropdown mega user unit wrap wrapper".split()
+)
+#: Next to one of these, "header" means the head of the text: "entry-header".
+_TEXT_WORDS = frozenset("article content entry post story".split())
 _MAIN_TAGS = frozenset(["article", "main"])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 _NEVER_SITE = _MAIN_TAGS | _HEADINGS | frozenset(["html", "body", "p", "blockquote", "pre"])
 
 
 class _Node:
-    __slots__ = ("children", "drop", "main", "path", "tag", "words")
-
-    def __init__(self, tag: str, path: int, drop: bool, main: int):
-        self.tag, self.path, self.drop, self.main = tag, path, drop, main
-        self.words, self.children = [], []
-
-
-def _style(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's style label, and whether its role alone excludes it."""
+    """An open element.  All but ``tag``, ``path`` and ``spared`` include what its ancestors say."""
+
+    __slots__ = ("branches", "drop", "main", "named", "path", "spared", "tag")
+
+    def __init__(self, tag: str, path: int, drop: bool = False, named: bool = False, parent: _Node | None = None):
+        self.tag, self.path, self.spared = tag, path, False
+        self.drop, self.main, self.named, self.branches = (parent.drop, parent.main, parent.named, parent.branches) if parent else (False, False, (), ())
+        # What an article or main element holds is never site furniture.
+        if parent and not self.main and tag not in _NEVER_SITE:
+            self.branches += (path,)
+        if named:
+            self.named += (self,)
+        self.main |= tag in _MAIN_TAGS and not drop
+        self.drop |= drop
+
+
+@lru_cache(1 << 16)
+def _names_furniture(name: str) -> bool:
+    """Whether a class or id name as a whole says that its element is no part of the text."""
+    parts = {part for part in re.split(r"[^a-z]+", name) if len(part) > 1}
+    roles = parts & _DROPPED_WORDS
+    if not parts.isdisjoint(_TEXT_WORDS):
+        roles -= {"header"}
+    return bool(roles) and parts <= _DROPPED_WORDS | _NEUTRAL_WORDS | _TEXT_WORDS
+
+
+def _style(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """The element's style label, whether its role alone excludes it, and whether its class or id names speak against it."""
     if not attributes:
-        return tag, tag in _DROPPED_TAGS
+        return tag, tag in _DROPPED_TAGS, False
     found = {name.lower(): value.strip("\"'").lower() for name, value in _NAMES.findall(attributes)}
     names = f"{found.get('class', '')} {found.get('id', '')}"
-    words = set(re.split(r"[^a-z]+", names))
     drop = (
         tag in _DROPPED_TAGS
-        or tag not in _NEVER_SITE and not words.isdisjoint(_DROPPED_WORDS)
         or found.get("role") in _DROPPED_ROLES
         or "hidden" in found
         or found.get("aria-hidden") == "true"
         or "display:none" in found.get("style", "").replace(" ", "")
     )
-    return f"{tag}.{re.sub('[0-9]+', '0', names).strip()}", drop
-
+    named = tag not in _NEVER_SITE and any(map(_names_furniture, names.split()))
+    return f"{tag}.{re.sub('[0-9]+', '0', names).strip()}", drop, named
 
-def _branches(stack: list[_Node]) -> tuple[int, ...]:
-    """Paths of the open elements that may be site furniture; what an article or main element holds never is."""
-    around = takewhile(lambda n: n.tag not in _MAIN_TAGS, stack[1:])
-    return tuple(n.path for n in around if n.tag not in _NEVER_SITE)
 
+def blocks(html: str) -> tuple[list[tuple[int, str, bool, bool, tuple]], dict[int, list[str]]]:
+    """Text blocks in page order as (path, text, dropped, in a main element, paths of branches outside articles), and each node's child styles.
 
-def blocks(html: str) -> tuple[list[tuple[int, str, bool, int, tuple]], dict[int, list[str]]]:
-    """Text blocks in page order as (path, text, dropped, main element, paths of branches outside articles), and each node's child styles."""
-    root = _Node("", 0, False, 0)
-    stack, pending, out, layout = [root], [], [], {}
-    mains, at, size = 0, 0, len(html)
+    Names never drop an element that holds a main or h1 element, nor one that holds an article, unless the page has an
+    article elsewhere: comments and teasers are often marked as articles too.
+    """
+    stack, pending, out, layout, articles = [_Node("", 0)], [], [], {}, []
+    at, size = 0, len(html)
 
     def flush() -> None:
         text = " ".join(unescape("".join(pending)).split())
         pending.clear()
         if text:
             top = stack[-1]
-            out.append((top.path, text, any(n.drop for n in stack), max(n.main for n in stack), _branches(stack)))
+            out.append((text, top))
 
     while at < size:
         m = _TOKEN.search(html, at)
@@ -126,7 +150,7 @@ def blocks(html: str) -> tuple[list[tuple[int, str, bool, int, tuple]], dict[int
             at = end.end() if end else size
             continue
         if tag in _INLINE:
-            if attributes and _style(tag, attributes)[1]:
+            if attributes and any(_style(tag, attributes)[1:]):
                 flush()
             elif tag != "a":
                 continue
@@ -137,17 +161,22 @@ def blocks(html: str) -> tuple[list[tuple[int, str, bool, int, tuple]], dict[int
                     break
                 if stack[i].tag in _KEEP_OPEN:
                     break
-        label, drop = _style(tag, attributes)
+        label, drop, named = _style(tag, attributes)
         parent = stack[-1]
-        inside = max(n.main for n in stack)
-        if tag == "header" and not inside:
-            drop = True
-        mains += tag in _MAIN_TAGS and not drop
         path = xxhash.xxh64_intdigest(label, parent.path & (2**64 - 1)) - 2**63
         layout.setdefault(parent.path, []).append(label)
-        stack.append(_Node(tag, path, drop, mains if tag in _MAIN_TAGS and not inside and not drop else 0))
+        node = _Node(tag, path, drop or tag == "header" and not parent.main, named, parent)
+        stack.append(node)
+        if tag == "article" and not node.drop:
+            articles.append(node.named)
+        elif tag in ("main", "h1") and not node.drop:
+            for holder in node.named:
+                holder.spared = True
     flush()
-    return out, layout
+    if not any(all(holder.spared for holder in named) for named in articles):
+        for holder in chain.from_iterable(articles):
+            holder.spared = True
+    return [(n.path, text, n.drop or not all(holder.spared for holder in n.named), n.main, n.branches) for text, n in out], layout
 
 
 def main_text(html: str | None, site_branches: frozenset[int] = frozenset()) -> str:
