@@ -137,6 +137,8 @@ def blocks(html: str) -> tuple[list[tuple[int, str, bool, bool, tuple]], dict[in
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
                     if not (tag in _INLINE and any(n.tag not in _INLINE for n in stack[i:])):
+                        if (stack[-1].drop, stack[-1].named) != (stack[i - 1].drop, stack[i - 1].named):
+                            flush()
                         del stack[i:]
                     break
                 if tag in ("p", "li", "td", "th", "tr") and stack[i].tag in _KEEP_OPEN:
