@@ -50,11 +50,6 @@ _DISGUISE = re.compile(
     rf"|(?P<bare>\sat\s)|\b(?P<digit>{'|'.join(_DIGIT_WORDS)})\b|\b(?P<plus>plus)\s|(?P<char>[{_OTHER}])",
     re.IGNORECASE,
 )
-#: A disguise needs one of these; ordinary text without them is not rewritten.
-_HINT = re.compile(
-    rf"[{_OTHER}]|[\[({{<]\s{{0,3}}(?:[aA][tT]|[dD][oO][tT]|@|\.)\s{{0,3}}[\])}}>]|\s(?:dot|DOT|Dot|punkt|point|punto)\s"
-    rf"|(?:\b(?:{'|'.join(_DIGIT_WORDS)})\b[\s.-]{{1,3}}){{3}}"
-)
 
 
 def _luhn(digits: str) -> bool:
@@ -129,9 +124,9 @@ def reveal(text: str) -> tuple[str, list[tuple[int, int, int, str]]]:
 
 def disguised_identifiers(text: str) -> list[tuple[str, int, int]]:
     """Identifiers that only show once disguises are undone, in source characters."""
-    if not _HINT.search(text):
-        return []
     plain, pieces = reveal(text)
+    if all(how in ("", "bare") for *_, how in pieces):
+        return []
     heads = [p[0] for p in pieces]
     found = []
     for kind, start, end in plain_identifiers(plain):
@@ -147,11 +142,11 @@ def disguised_identifiers(text: str) -> list[tuple[str, int, int]]:
 
 
 def identifiers(text: str | None) -> list[dict]:
-    """All identifiers of a text, by kind and start; disguised ones never overlap a plain one."""
+    """All identifiers of a text, by kind and start.  A disguised one never lies within a plain one, but may extend it."""
     if not text:
         return []
     plain = plain_identifiers(text)
-    hidden = [(k, s, e) for k, s, e in disguised_identifiers(text) if not any(s < f and e > b for _, b, f in plain)]
+    hidden = [(k, s, e) for k, s, e in disguised_identifiers(text) if not any(b <= s and e <= f for _, b, f in plain)]
     both = [(KINDS.index(k), s, e, False) for k, s, e in plain] + [(KINDS.index(k), s, e, True) for k, s, e in hidden]
     return [{"kind": KINDS[k], "start": s, "end": e, "disguised": d} for k, s, e, d in sorted(both)]
 
