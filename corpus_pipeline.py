@@ -26,10 +26,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group that shares four fifths of its five-word sequences."""
-    groups = similar_groups(docs.select("doc_id", "text"))
-    surplus = stored(groups.where("component_id <> doc_id").select("doc_id"), "surplus")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """One row, of the smallest id, of each group of documents that share four fifths of their five-word sequences.
+
+    Rows of one id are one document, of which the first row with words stays.  Each row without an id is a document of its own.
+    """
+    # Stored, as the numbers may differ when they are computed again.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1) - F.col("_row"))
+    groups = similar_groups(rows.select(key.alias("doc_id"), "text"))
+    surplus = stored(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_key")).distinct(), "surplus")
+    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    keys = rows.select(key.alias("_key"), "_row", wordless.alias("wordless"))
+    first = keys.groupBy("_key").agg(F.min(F.struct("wordless", "_row")).alias("first")).join(surplus, "_key", "left_anti")
+    dropped = stored(keys.select("_row").join(first.select("first._row"), "_row", "left_anti"), "dropped-rows")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from corpus_pipeline import without_near_duplicates
 from regatta.llm.decontamination import find_benchmark_passages
 from regatta.llm.language import identify_languages
 from regatta.llm.main_text import extract_main_text
@@ -141,3 +142,12 @@ def test_copies_of_an_article_are_not_site_furniture(spark):
     rows += [(i, f"http://c.example/{i}", bare.format(0)) for i in range(20, 50)] + [(50, "http://c.example/", bare.replace("Text", "Other").format(1))]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert (found[0], found[10], found[20], found[50]) == ("T Text", "T Text News 10", "T Text News 0", "T Other News 1")
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[0] + " more"), (2, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1])]
+    rows += [(3, ""), (3, texts[2]), (None, texts[3]), (None, None), (4, None)]
+    kept = without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    key = lambda row: (row[0] or 0, (row[1] or "")[:2])
+    assert sorted(map(key, kept)) == [(0, ""), (0, "b0"), (0, "d0"), (1, "a0"), (3, "c0"), (4, "")]
