@@ -16,6 +16,8 @@ from regatta.llm.token_files import read_token_files, write_token_files
 from regatta.session import work_dir
 
 MIX_BLOCK_WORDS = 1024
+#: A shorter benchmark item, such as an answer of one word, also occurs in texts that never saw the benchmark.
+PASSAGE_WORDS = 8
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 
@@ -43,9 +45,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark."""
+    """Documents that hold no passage of a benchmark: ten words in a row, or a whole item of at least ``PASSAGE_WORDS``."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return find_benchmark_passages(docs, benchmark).where(F.size("hits") == 0).select(docs.columns)
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    return find_benchmark_passages(docs, benchmark.where(n_words >= PASSAGE_WORDS)).where(F.size("hits") == 0).select(docs.columns)
 
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

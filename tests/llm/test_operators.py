@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from corpus_pipeline import without_near_duplicates
+from corpus_pipeline import without_benchmarks, without_near_duplicates
 from regatta.llm.decontamination import find_benchmark_passages
 from regatta.llm.language import identify_languages
 from regatta.llm.main_text import extract_main_text
@@ -151,3 +151,11 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     kept = without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     key = lambda row: (row[0] or 0, (row[1] or "")[:2])
     assert sorted(map(key, kept)) == [(0, ""), (0, "b0"), (0, "d0"), (1, "a0"), (3, "c0"), (4, "")]
+
+
+def test_short_benchmark_items_remove_no_documents(spark, tmp_path):
+    items = [(1, "Paris"), (2, "It is -- in Paris!"), (3, "Which élan took the eight men to Paris?"), (4, " ".join(f"w{i}" for i in range(20)))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["She said it is in Paris now", "which élan took the eight men to paris", " ".join(f"w{i}" for i in range(5, 15)), "w1 w2 w3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in without_benchmarks(spark, docs, str(tmp_path)).collect()} == {0, 3}
