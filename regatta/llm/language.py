@@ -164,14 +164,15 @@ def label_texts(texts: pa.Array, model: dict, penalty: float = SWITCH_PENALTY) -
 
 
 def training_sample(docs: DataFrame, per_language: int = TRAIN_DOCS_PER_LANGUAGE) -> list[tuple[str, str]]:
-    """About ``per_language`` labelled texts of each language, picked by a hash of the text, so that reruns agree."""
+    """About ``per_language`` different labelled texts of each language, picked by a hash of the text, so that reruns agree."""
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    hashes = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    counts = {r.lang: r["count"] for r in hashes.groupBy("lang").count().collect()}
     keep = F.lit(False)
     for lang, count in counts.items():
         share = min(1.0, per_language / count)
         keep = keep | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1))
-    return [(r.lang, r.text) for r in labelled.where(keep).collect()]
+    return [(r.lang, r.text) for r in labelled.where(keep).distinct().collect()]
 
 
 def language_column(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALTY) -> Column:

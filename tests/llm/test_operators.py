@@ -9,7 +9,7 @@ import pytest
 
 from corpus_pipeline import without_benchmarks, without_near_duplicates
 from regatta.llm.decontamination import find_benchmark_passages
-from regatta.llm.language import identify_languages
+from regatta.llm.language import identify_languages, training_sample
 from regatta.llm.main_text import extract_main_text
 from regatta.llm.mixing import mix_sources, mixed_documents
 from regatta.llm.personal_data import find_personal_data
@@ -159,3 +159,10 @@ def test_short_benchmark_items_remove_no_documents(spark, tmp_path):
     texts = ["She said it is in Paris now", "which élan took the eight men to paris", " ".join(f"w{i}" for i in range(5, 15)), "w1 w2 w3"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id for r in without_benchmarks(spark, docs, str(tmp_path)).collect()} == {0, 3}
+
+
+def test_copies_do_not_crowd_the_training_sample(spark):
+    rows = [("en", f"text {i}") for i in range(400)] + [("en", f"copy {i % 4}") for i in range(4000)] + [("de", "copy 1")] * 9
+    sample = training_sample(spark.createDataFrame(rows, "lang string, text string"), 200)
+    assert len(sample) == len(set(sample)) and ("de", "copy 1") in sample
+    assert 150 < sum(lang == "en" for lang, _ in sample) < 250
