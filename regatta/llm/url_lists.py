@@ -34,28 +34,28 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``blocked_by``, the sorted names of the lists with an entry for the URL that was valid at ``fetched_at``.
 
-    A pattern is a domain, which covers its subdomains, or a domain with the beginning of a path.  Entries are first joined to the
-    distinct hosts, so a host with many captures meets them once; each capture then joins one row.  A null URL or fetch
-    time matches nothing and gives an empty list.
+    A pattern is a domain, which covers its subdomains, or a domain with the beginning of a path.  Each capture looks up the
+    beginnings of its path that are as long as some entry of its domains, so the entries of a large domain are never held
+    together.  A null URL or fetch time matches nothing and gives an empty list.
     """
-    hosts = captures.select(_host(_rest(F.col("url"))).alias("_host")).where("_host <> ''").distinct()
-    labels = F.split("_host", r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     spans = validity_intervals(entries).withColumn("domain", _host(F.col("pattern")))
-    spans = spans.withColumn("path", F.expr("substring(pattern, length(domain) + 1)"))
-    known = hosts.withColumn("domain", F.explode(domains)).join(spans, "domain")
-    known = known.groupBy("_host").agg(F.collect_list(F.struct("list", "path", "since", "until")).alias("_entries"))
-    known = stored(known, "url-lists")
-
+    spans = stored(spans.withColumn("path", F.expr("substring(pattern, length(domain) + 1)")).drop("pattern"), "url-lists")
     rest = _rest(F.col("url"))
-    joined = captures.withColumn("_host", _host(rest)).join(known, "_host", "left")
-    path = F.expr("substring(_rest, length(_host) + 1)")
-    active = F.filter(
-        "_entries",
-        lambda e: (e["since"] <= F.col("fetched_at"))
-        & (e["until"].isNull() | (F.col("fetched_at") < e["until"]))
-        & F.startswith(path, e["path"]),
-    )
-    names = F.array_sort(F.array_distinct(F.transform(active, lambda e: e["list"])))
-    named = joined.withColumn("_rest", rest).withColumn("blocked_by", F.coalesce(names, F.array().cast("array<string>")))
-    return named.drop("_host", "_rest", "_entries")
+    seen = captures.select("url", "fetched_at", _host(rest).alias("host"), rest.alias("rest")).dropna().where("host <> ''").distinct()
+
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    lengths = spans.select("domain", F.length("path").alias("size")).distinct()
+    known = seen.select("host").distinct().withColumn("domain", F.explode(domains)).join(lengths, "domain")
+    known = stored(known.groupBy("host").agg(F.collect_list(F.struct("domain", "size")).alias("keys")), "url-keys")
+
+    keyed = seen.join(known, "host").withColumn("path", F.expr("substring(rest, length(host) + 1)"))
+    keyed = keyed.select("url", "fetched_at", "path", F.explode(F.expr("filter(keys, k -> k.size <= length(path))")).alias("k"))
+    keyed = keyed.select("url", "fetched_at", "k.domain", F.expr("substring(path, 1, k.size)").alias("path"))
+    active = keyed.join(spans, ["domain", "path"]).where("since <= fetched_at and (until is null or fetched_at < until)")
+    blocked = active.groupBy(F.col("url").alias("_url"), F.col("fetched_at").alias("_fetched_at"))
+    blocked = stored(blocked.agg(F.array_sort(F.collect_set("list")).alias("_lists")), "blocked-urls")
+
+    joined = captures.join(blocked, (F.col("url") == F.col("_url")) & (F.col("fetched_at") == F.col("_fetched_at")), "left")
+    names = F.coalesce("_lists", F.array().cast("array<string>"))
+    return joined.withColumn("blocked_by", names).drop("_url", "_fetched_at", "_lists")

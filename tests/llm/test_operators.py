@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import without_benchmarks, without_near_duplicates
+from regatta.llm import url_lists
 from regatta.llm.decontamination import find_benchmark_passages
 from regatta.llm.language import identify_languages, training_sample
 from regatta.llm.main_text import extract_main_text
@@ -166,3 +167,13 @@ def test_copies_do_not_crowd_the_training_sample(spark):
     sample = training_sample(spark.createDataFrame(rows, "lang string, text string"), 200)
     assert len(sample) == len(set(sample)) and ("de", "copy 1") in sample
     assert 150 < sum(lang == "en" for lang, _ in sample) < 250
+
+
+def test_entries_of_a_large_domain_are_never_held_in_one_row(spark, monkeypatch):
+    rows, stored = [], url_lists.stored
+    monkeypatch.setattr(url_lists, "stored", lambda frame, name: rows.append(stored(frame, name)) or rows[-1])
+    lists = spark.range(3000).selectExpr("'l' || id % 2 list", "'big.example/' || id || '/' pattern", "'add' action", "1 changed_at")
+    captures = spark.createDataFrame([(f"http://{h}big.example/{i}/x", 2) for h in ("", "a.") for i in (7, 2998, 3001)], "url string, fetched_at int")
+    found = {r.url: r.blocked_by for r in judge_captures(captures, lists).collect()}
+    assert found == {f"http://{h}big.example/{i}/x": b for h in ("", "a.") for i, b in ((7, ["l1"]), (2998, ["l0"]), (3001, []))}
+    assert max(frame.selectExpr("max(length(to_json(struct(*))))").first()[0] for frame in rows) < 1000
