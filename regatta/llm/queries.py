@@ -16,6 +16,7 @@ from regatta.llm.similarity_join import similar_groups
 from regatta.llm.site_lines import drop_site_lines
 from regatta.llm.token_files import read_token_files, write_token_files
 from regatta.llm.vector_search import quantised, top_matches
+from regatta.llm.whitening import whiten, whole_vectors
 from regatta.session import work_dir
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
@@ -95,3 +96,24 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that its source repeats on many documents."""
     docs = drop_site_lines(_table(spark, root, "documents").select("doc_id", "source", "text"))
     return docs.select("doc_id", "source", "dropped_lines", "text")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding vector on the 16 strongest components of the distinct vectors, one row for each component."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", whole_vectors(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    found = whiten(vectors)
+    parts = [
+        F.struct(F.lit(i + 1).alias("component"), F.col("whitened")[i].alias("whitened"), F.lit(share).alias("explained"))
+        for i, share in enumerate(found.explained)
+    ]
+    kind = "array<struct<component:int,whitened:double,explained:double>>"
+    rows = found.rows.select("vec_id", "deviation", F.explode(F.array(*parts).cast(kind)).alias("c"))
+    return rows.select(
+        "vec_id",
+        "c.component",
+        F.lit(found.n).cast("long").alias("n"),
+        "deviation",
+        "c.whitened",
+        "c.explained",
+        F.lit(found.identity_error).alias("identity_error"),
+    )
