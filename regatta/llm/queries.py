@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regatta.llm.decontamination import find_benchmark_passages
 from regatta.llm.language import identify_languages
+from regatta.llm.lexical_search import search_documents
 from regatta.llm.main_text import extract_main_text
 from regatta.llm.mixing import mix_sources
 from regatta.llm.personal_data import KINDS, find_personal_data
@@ -98,6 +99,11 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", "source", "dropped_lines", "text")
 
 
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return search_documents(_table(spark, root, "benchmark"), _table(spark, root, "documents"), k=10)
+
+
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding vector on the 16 strongest components of the distinct vectors, one row for each component."""
     vectors = _table(spark, root, "embeddings").select("vec_id", whole_vectors(F.col("embedding"), 64, 1_000_000).alias("vector"))
