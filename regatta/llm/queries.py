@@ -16,6 +16,7 @@ from regatta.llm.personal_data import KINDS, find_personal_data
 from regatta.llm.similarity_join import similar_groups
 from regatta.llm.site_lines import drop_site_lines
 from regatta.llm.token_files import read_token_files, write_token_files
+from regatta.llm.toxicity import score_toxicity
 from regatta.llm.vector_search import quantised, top_matches
 from regatta.llm.whitening import whiten, whole_vectors
 from regatta.session import work_dir
@@ -99,6 +100,15 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", "source", "dropped_lines", "text")
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is; a fifth of the documents, by a checksum of the id, is held out from training."""
+    docs = _table(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    labels = _table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null")
+    found = score_toxicity(docs.select("doc_id", "held_out", "text"), docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    score = F.col("toxicity")
+    return found.select("doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best by their terms."""
     return search_documents(_table(spark, root, "benchmark"), _table(spark, root, "documents"), k=10)
