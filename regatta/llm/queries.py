@@ -103,8 +103,7 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How toxic every document is; a fifth of the documents, by a checksum of the id, is held out from training."""
     docs = _table(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
-    labels = _table(spark, root, "labels").select("doc_id", "toxic").where("toxic is not null")
-    found = score_toxicity(docs.select("doc_id", "held_out", "text"), docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    found = score_toxicity(docs.select("doc_id", "held_out", "text"), docs.where(~F.col("held_out")), _table(spark, root, "labels"))
     score = F.col("toxicity")
     return found.select("doc_id", "held_out", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 

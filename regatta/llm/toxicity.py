@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regatta.llm import language
+from regatta.llm.storage import stored
 from regatta.llm.textbatch import buffers, byte_class, mix, word_hashes, word_ranges
 from regatta.session import bound_arrow_batches, ship_library
 
@@ -201,30 +202,33 @@ def score_texts(texts: pa.Array, model: dict) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(away, -50, 50).astype(np.float64)))
 
 
-def training_sample(labelled: DataFrame, per_class: int = TRAIN_TEXTS_PER_CLASS) -> list[tuple[str, int, str | None]]:
-    """About ``per_class`` different texts of each class, picked by a hash of the text, so that reruns agree."""
-    fits = F.length("text").between(1, TRAIN_CHARACTERS) & F.col("toxic").isin(0, 1)
-    rows = labelled.where(fits).select("text", F.col("toxic").cast("int").alias("toxic"), "lang")
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    counts = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
-    shares = {c: int(1_000_000 * min(1.0, per_class / max(1, n))) for c, n in counts.items()}
-    keep = F.when(F.col("toxic") == 1, place <= shares.get(1, 0)).otherwise(place <= shares.get(0, 0))
-    sample = rows.where(keep).groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("lang").alias("lang"))
-    return sorted(tuple(r) for r in sample.collect())
+def training_sample(texts: DataFrame, labels: DataFrame, per_class: int = TRAIN_TEXTS_PER_CLASS) -> list[tuple[str, int, str | None]]:
+    """About ``per_class`` different texts of each class, picked by a hash of the text, so that reruns agree.
+
+    Only ids and hashes are joined with the labels; of the texts themselves, just those of the sample leave their task.
+    """
+    texts = texts.where(F.length("text").between(1, TRAIN_CHARACTERS)).withColumn("_hash", F.xxhash64("text"))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("_toxic"))
+    rows = stored(texts.select("doc_id", "_hash").join(known, "doc_id").groupBy("_hash").agg(F.max("_toxic").alias("_toxic")), "labelled")
+    counts = {r["_toxic"]: r["count"] for r in rows.groupBy("_toxic").count().collect()}
+    limit = F.when(F.col("_toxic") == 1, counts.get(1, 1)).otherwise(counts.get(0, 1))
+    sample = rows.where(F.pmod("_hash", F.lit(1_000_000)) <= per_class * 1_000_000 / limit)
+    found = texts.join(F.broadcast(sample), "_hash").groupBy("text").agg(F.max("_toxic"), F.min("lang"))
+    return sorted(tuple(r) for r in found.collect())
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, to each row of ``docs``; from 0.5 on a text counts as toxic.
 
-    The classifier learns from ``text``, ``toxic`` (0 or 1, other rows are ignored) and ``lang`` of a bounded sample of ``labelled``; a
-    text labelled both ways counts as toxic.  Scores depend on the text alone.  Null and empty texts get the score of a text
-    without any response, as do texts without words.  If the labels lack one of the classes, all scores are 0, or 1 if
-    every label is toxic.
+    The classifier learns from a bounded sample of ``texts`` (doc_id, text, lang) that ``labels`` (doc_id, toxic) marks with 0 or 1; other
+    marks are ignored, and a text marked both ways counts as toxic.  Scores depend on the text alone.  Null and empty texts get the
+    score of a text without any response, as do texts without words.  If the labels lack one of the classes, all scores are 0,
+    or 1 if every label is toxic.
     """
     spark = docs.sparkSession
     ship_library(spark)
     bound_arrow_batches(spark)
-    sample = training_sample(labelled)
+    sample = training_sample(texts, labels)
     model = train(sample)
     if model is None:
         return docs.withColumn("toxicity", F.lit(1.0 if sample and sample[0][1] else 0.0))

@@ -95,12 +95,12 @@ def test_held_out_toxic_texts_are_found(spark):
 
     rows = [(i, text(lang, i % 5 == 0), int(i % 5 == 0), lang, "t") for i, lang in enumerate(["xx", "yy"] * 500)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string, toxicity string")
-    found = score_toxicity(table.where("doc_id >= 700"), table.where("doc_id < 700")).collect()
+    found = score_toxicity(table.where("doc_id >= 700"), table.where("doc_id < 700"), table).collect()
     assert len(found) == 300
     assert np.mean([(r.toxicity >= 0.5) == (r.toxic == 1) for r in found]) > 0.97
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "...")], "doc_id long, text string")
-    assert {r.toxicity < 0.5 for r in score_toxicity(odd, table).collect()} == {True}
-    assert {r.toxicity for r in score_toxicity(odd, table.limit(0)).collect()} == {0.0}
+    assert {r.toxicity < 0.5 for r in score_toxicity(odd, table, table).collect()} == {True}
+    assert {r.toxicity for r in score_toxicity(odd, table, table.limit(0)).collect()} == {0.0}
 
 
 def test_long_texts_are_scored_as_a_whole(monkeypatch):
@@ -120,8 +120,8 @@ def test_thresholds_lie_in_the_widest_gap():
 
 def test_toxicity_of_supplied_documents(spark):
     root = data_root("sf0.1")
-    docs = spark.read.parquet(f"{root}/documents.parquet").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
-    held_out = score_toxicity(docs.where("doc_id % 5 = 0"), docs.where("doc_id % 5 <> 0")).collect()
+    docs, labels = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
+    held_out = score_toxicity(docs.where("doc_id % 5 = 0"), docs.where("doc_id % 5 <> 0"), labels).join(labels, "doc_id").collect()
     toxic = np.array([r.toxic for r in held_out]) == 1
     flagged = np.array([r.toxicity for r in held_out]) >= 0.5
     assert flagged[toxic].mean() > 0.75 and flagged[~toxic].mean() < 0.03
