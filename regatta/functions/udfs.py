@@ -1,33 +1,30 @@
 """Arrow-batched UDFs over the rule engine in ``pyregex``.
 
-Rule sets are small, fixed tables collected once on the driver (their size is checked by the caller) and shipped
-with the function.  Patterns are compiled once per Python worker and reused across batches.
+The ordered rules of a row's set reach the functions as a column of JSON text, joined like any other column, so that neither
+the number of rules nor that of manifests is limited by what the driver can collect.  Each Python worker compiles a set once and
+keeps the sets it used last.
 """
 
 from __future__ import annotations
 
+import json
+from functools import lru_cache
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regatta.functions import pyregex
-
-RuleSets = dict[int, tuple[tuple[int, str, str | None], ...]]
-
-_COMPILED: dict[tuple, dict[int, list[pyregex.CompiledRule]]] = {}
+from regatta.functions import linediff, pyregex
 
+#: Compiled rule sets a worker keeps.  Neighbouring files mostly belong to few manifests.
+COMPILED_SETS = 256
 
-def freeze(rule_sets: dict[int, list[tuple[int, str, str | None]]]) -> tuple:
-    return tuple(sorted((key, tuple(tuple(r) for r in rules)) for key, rules in rule_sets.items()))
 
-
-def _compiled(frozen: tuple) -> dict[int, list[pyregex.CompiledRule]]:
-    found = _COMPILED.get(frozen)
-    if found is None:
-        found = {key: [pyregex.compile_rule(*rule) for rule in rules] for key, rules in frozen}
-        _COMPILED[frozen] = found
-    return found
+@lru_cache(COMPILED_SETS)
+def compiled(rules: str) -> tuple[pyregex.CompiledRule, ...]:
+    """The rules of one set, from a JSON array of objects with ``pattern`` and, unless it is null, ``replacement``."""
+    return tuple(pyregex.compile_rule(rule["pattern"], rule.get("replacement")) for rule in json.loads(rules))
 
 
 EVAL_FIELDS = {
@@ -39,8 +36,8 @@ EVAL_FIELDS = {
 }
 
 
-def rule_engine(rule_sets: dict, fields: tuple[str, ...] = ("counts", "new_text", "fired", "changed")):
-    """Build a UDF ``(text, set_key) -> struct`` holding only the requested fields.
+def rule_engine(fields: tuple[str, ...] = ("counts", "new_text", "fired", "changed")):
+    """Build a UDF ``(text, rules) -> struct`` holding only the requested fields.
 
     counts: matches of every rule of the set on the original text, in rule order.  hits: per rule, whether it
     matches the original text at all (a search that stops at the first match).  new_text: the text after the
@@ -50,22 +47,20 @@ def rule_engine(rule_sets: dict, fields: tuple[str, ...] = ("counts", "new_text"
     The UDF is marked non-deterministic, which keeps the optimiser from copying the call into filters on its result
     and running every rule again.
     """
-    frozen = freeze(rule_sets)
     want_counts = "counts" in fields
     want_hits = "hits" in fields
     want_chain = any(f in fields for f in ("new_text", "fired", "changed"))
     schema = T.StructType([T.StructField(f, EVAL_FIELDS[f], True) for f in fields])
 
     @F.pandas_udf(schema)
-    def evaluate(text: pd.Series, set_key: pd.Series) -> pd.DataFrame:
-        sets = _compiled(frozen)
+    def evaluate(text: pd.Series, rule_text: pd.Series) -> pd.DataFrame:
         columns: dict[str, list] = {f: [] for f in fields}
-        for value, key in zip(text, set_key):
-            rules = sets.get(key) if value is not None else None
-            if rules is None:
+        for value, found in zip(text, rule_text):
+            if value is None or found is None:
                 for f in fields:
                     columns[f].append(None)
                 continue
+            rules = compiled(found)
             if want_hits:
                 columns["hits"].append(pyregex.hit_all(rules, value))
             if want_counts and want_chain:
@@ -88,9 +83,8 @@ def rule_engine(rule_sets: dict, fields: tuple[str, ...] = ("counts", "new_text"
     return evaluate.asNondeterministic()
 
 
-def convergence_engine(rule_sets: dict, limit: int):
-    """UDF ``(text, set_key) -> struct<passes_changing, converged, final_bytes>`` repeating whole passes."""
-    frozen = freeze(rule_sets)
+def convergence_engine(limit: int):
+    """UDF ``(text, rules) -> struct<passes_changing, converged, final_bytes>`` repeating whole passes."""
     schema = T.StructType(
         [
             T.StructField("passes_changing", T.IntegerType()),
@@ -100,15 +94,13 @@ def convergence_engine(rule_sets: dict, limit: int):
     )
 
     @F.pandas_udf(schema)
-    def passes(text: pd.Series, set_key: pd.Series) -> pd.DataFrame:
-        sets = _compiled(frozen)
+    def passes(text: pd.Series, rule_text: pd.Series) -> pd.DataFrame:
         rows = []
-        for value, key in zip(text, set_key):
-            rules = sets.get(key) if value is not None else None
-            if rules is None:
+        for value, found in zip(text, rule_text):
+            if value is None or found is None:
                 rows.append((None, None, None))
                 continue
-            changing, converged, final = pyregex.converge(rules, value, limit)
+            changing, converged, final = pyregex.converge(compiled(found), value, limit)
             rows.append((changing, converged, len(final.encode("utf-8"))))
         return pd.DataFrame(rows, columns=["passes_changing", "converged", "final_bytes"])
 
@@ -116,7 +108,10 @@ def convergence_engine(rule_sets: dict, limit: int):
 
 
 def pattern_finder(pattern: str):
-    """UDF ``text -> struct<match_count, first_offset>`` for one pattern, compiled once per worker."""
+    """UDF ``text -> struct<match_count, first_offset>`` for one pattern, compiled once per worker.
+
+    Marked non-deterministic, like the rule engine, so that a filter on the result does not search again.
+    """
     schema = T.StructType([T.StructField("match_count", T.LongType()), T.StructField("first_offset", T.LongType())])
 
     @F.pandas_udf(schema)
@@ -125,7 +120,22 @@ def pattern_finder(pattern: str):
         rows = [pyregex.search_first(regex, value) if value is not None else (None, None) for value in text]
         return pd.DataFrame(rows, columns=["match_count", "first_offset"])
 
-    return find
+    return find.asNondeterministic()
+
+
+_PATCH = T.StructType(
+    [T.StructField("patch", T.StringType()), T.StructField("removed", T.LongType()), T.StructField("added", T.LongType())]
+)
+
+
+@F.pandas_udf(_PATCH)
+def _patches(path: pd.Series, old: pd.Series, new: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([linediff.unified_diff(*row) for row in zip(path, old, new)], columns=["patch", "removed", "added"])
+
+
+def line_patch(path: Column, old: Column, new: Column) -> Column:
+    """struct<patch, removed, added>: the unified diff from one text to another, and its numbers of lines."""
+    return _patches.asNondeterministic()(path, old, new)
 
 
 @F.pandas_udf(T.StringType())

@@ -1,7 +1,6 @@
 """Branches and history: default branches, start points, and commits one ref holds that another lacks.
 
-"Commits of A missing from B" is a left anti join on (repo_id, sha), shuffled on the commit key so a repository
-with a long history spreads over many tasks.
+Commits are always shuffled on their own key (repo_id, sha), so a repository with a long history spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -32,26 +31,29 @@ def _commits(commits: DataFrame) -> DataFrame:
     return commits.select("repo_id", "ref", "sha").distinct()
 
 
-def missing_commits(branch_side: DataFrame, other_ref_col: str, commits: DataFrame) -> DataFrame:
-    """Rows (…, sha) for commits of ``ref`` absent from the ref named in ``other_ref_col``."""
-    own = branch_side.join(_commits(commits), ["repo_id", "ref"])
-    other = _commits(commits).select(
-        "repo_id", F.col("ref").alias(other_ref_col), F.col("sha")
+def commits_apart(tracking: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per branch of ``tracking`` (repo_id, ref, upstream): commits only the branch has (ahead) and only its upstream has (behind).
+
+    All refs that hold a commit meet in one aggregation on the commit's key, so a repository with a long history spreads over
+    many tasks.  The branches of a repository are then compared with the refs found there, and only counts move on.
+    """
+    holders = commits.groupBy("repo_id", "sha").agg(F.collect_set("ref").alias("refs"))
+    branches = tracking.groupBy("repo_id").agg(F.collect_set(F.struct("ref", "upstream")).alias("branches"))
+    has = lambda ref: F.array_contains("refs", ref)
+    apart = F.filter("branches", lambda b: has(b.ref) != has(b.upstream))
+    rows = holders.join(branches, "repo_id").select("repo_id", F.explode(F.transform(apart, lambda b: F.struct(b.ref.alias("ref"), has(b.ref).alias("ours")))).alias("b"))
+    ours = F.col("b.ours")
+    return rows.groupBy("repo_id", F.col("b.ref").alias("ref")).agg(
+        F.count_if(ours).alias("ahead"), F.count_if(~ours).alias("behind")
     )
-    return own.join(other, ["repo_id", other_ref_col, "sha"], "left_anti")
 
 
 def unpushed_commits(refs: DataFrame, commits: DataFrame) -> DataFrame:
     """Per local branch: whether it tracks an upstream and how many of its commits the upstream lacks."""
     local = local_branches(refs)
-    tracking = local.where(F.col("upstream").isNotNull())
-    ahead = (
-        missing_commits(tracking, "upstream", commits)
-        .groupBy("repo_id", "ref")
-        .agg(F.count_distinct("sha").alias("ahead"))
-    )
-    n = F.when(F.col("upstream").isNull(), F.lit(0)).otherwise(F.coalesce(F.col("ahead"), F.lit(0))).cast("bigint")
-    return local.join(ahead, ["repo_id", "ref"], "left").select(
+    apart = commits_apart(local.where(F.col("upstream").isNotNull()), commits)
+    n = F.coalesce("ahead", F.lit(0)).cast("bigint")
+    return local.join(apart, ["repo_id", "ref"], "left").select(
         "repo_id",
         "ref",
         "upstream",
@@ -64,23 +66,9 @@ def unpushed_commits(refs: DataFrame, commits: DataFrame) -> DataFrame:
 def ahead_behind(refs: DataFrame, commits: DataFrame) -> DataFrame:
     """Commits a tracking branch has beyond its upstream, and the reverse."""
     tracking = local_branches(refs).where(F.col("upstream").isNotNull())
-    ahead = (
-        missing_commits(tracking, "upstream", commits)
-        .groupBy("repo_id", "ref")
-        .agg(F.count_distinct("sha").alias("ahead"))
-    )
-    reverse = tracking.select("repo_id", F.col("upstream").alias("ref"), F.col("ref").alias("branch"))
-    behind = (
-        missing_commits(reverse, "branch", commits)
-        .groupBy("repo_id", F.col("branch").alias("ref"))
-        .agg(F.count_distinct("sha").alias("behind"))
-    )
-    a = F.coalesce(F.col("ahead"), F.lit(0)).cast("bigint")
-    b = F.coalesce(F.col("behind"), F.lit(0)).cast("bigint")
-    return (
-        tracking.join(ahead, ["repo_id", "ref"], "left")
-        .join(behind, ["repo_id", "ref"], "left")
-        .select("repo_id", "ref", "upstream", a.alias("ahead"), b.alias("behind"), ((a > 0) & (b > 0)).alias("diverged"))
+    a, b = F.coalesce("ahead", F.lit(0)).cast("bigint"), F.coalesce("behind", F.lit(0)).cast("bigint")
+    return tracking.join(commits_apart(tracking, commits), ["repo_id", "ref"], "left").select(
+        "repo_id", "ref", "upstream", a.alias("ahead"), b.alias("behind"), ((a > 0) & (b > 0)).alias("diverged")
     )
 
 

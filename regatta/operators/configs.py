@@ -38,8 +38,7 @@ def rule_lint(checked: DataFrame) -> DataFrame:
 
 
 def load_run_configs(run_configs: DataFrame, checked: DataFrame) -> DataFrame:
-    """Validate manifests before any repository is touched.  ``checked`` is the rule table, whose size the
-    caller bounds; its per-set summary is broadcast.
+    """Validate manifests before any repository is touched.  ``checked`` is the rule table with its checks.
 
     mode is stripped and lower-cased (null means prod).  A manifest is rejected for an unknown mode, or when a
     rule of its set has a null template or a template naming a group its pattern lacks; both fail at run time.
@@ -52,7 +51,7 @@ def load_run_configs(run_configs: DataFrame, checked: DataFrame) -> DataFrame:
     mode = F.coalesce(norm_label(F.col("mode")), F.lit("prod"))
     pr = F.col("pull_request")
     return (
-        run_configs.join(F.broadcast(per_set), "rule_set_id", "left")
+        run_configs.join(per_set, "rule_set_id", "left")
         .withColumn("mode", mode)
         .withColumn(
             "reject_reason",
@@ -83,13 +82,20 @@ CONFIG_COLUMNS = ["config_id", "mode", "accepted", "reject_reason", "rule_count"
 
 
 def config_rules(run_configs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each manifest's rules in application order; ``step`` is the 0-based position by (rule_ord, rule_id).
-
-    ``rules`` is the size-bounded rule table, broadcast to the manifests.
-    """
+    """Each manifest's rules in application order; ``step`` is the 0-based position by (rule_ord, rule_id)."""
     order = Window.partitionBy("config_id").orderBy("rule_ord", "rule_id")
     return (
         run_configs.select("config_id", "rule_set_id")
-        .join(F.broadcast(rules), "rule_set_id")
+        .join(rules, "rule_set_id")
         .withColumn("step", (F.row_number().over(order) - 1).cast("int"))
     )
+
+
+def rule_texts(steps: DataFrame) -> DataFrame:
+    """(rule_set_id, rules): the ordered rules of each set as one JSON text, the form in which files receive them.
+
+    Manifests that share a set have equal steps, which count once.
+    """
+    rule = F.struct("step", "rule_id", "pattern", "replacement")
+    sets = steps.groupBy("rule_set_id").agg(F.sort_array(F.collect_set(rule)).alias("rules"))
+    return sets.select("rule_set_id", F.to_json(F.transform("rules", lambda r: F.struct(r.pattern, r.replacement))).alias("rules"))

@@ -7,21 +7,25 @@ of a file produce identical rows, which are removed on those small rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regatta.functions import linediff
 from regatta.functions.text import top_dir
-from regatta.functions.udfs import rule_engine
+from regatta.functions.udfs import compiled, rule_engine
 
 FILE_IN_CONFIG = ["config_id", "repo_id", "path"]
 
 
-def evaluate(df: DataFrame, rule_sets: dict, fields: tuple[str, ...], text_col: str = "text", out: str = "_eval") -> DataFrame:
-    """Attach ``out``, the rule engine's struct of the requested fields, for each row's text and rule set.
+def evaluate(df: DataFrame, fields: tuple[str, ...], text_col: str = "text", out: str = "_eval") -> DataFrame:
+    """Attach ``out``, the rule engine's struct of the requested fields, for each row's text and its ``rules``.
 
     One call evaluates all rules of the row's set, so the plan does not grow with the number of rules.
     """
-    return df.withColumn(out, rule_engine(rule_sets, fields)(F.col(text_col), F.col("rule_set_id")))
+    return df.withColumn(out, rule_engine(fields)(F.col(text_col), F.col("rules")))
 
 
 def file_match_counts(evaluated: DataFrame, steps: DataFrame) -> DataFrame:
@@ -29,7 +33,7 @@ def file_match_counts(evaluated: DataFrame, steps: DataFrame) -> DataFrame:
     exploded = evaluated.select(
         *FILE_IN_CONFIG, F.posexplode("_eval.counts").alias("step", "match_count")
     ).where(F.col("match_count") > 0)
-    rule_of_step = F.broadcast(steps.select("config_id", "step", "rule_id", "rule_ord"))
+    rule_of_step = steps.select("config_id", "step", "rule_id", "rule_ord")
     return (
         exploded.join(rule_of_step, ["config_id", "step"])
         .select(*FILE_IN_CONFIG, "rule_id", "rule_ord", F.col("match_count").cast("bigint"))
@@ -37,9 +41,39 @@ def file_match_counts(evaluated: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
+#: Characters of matched lines handed to Spark at a time; a longer line makes a batch of its own.
+LINE_BATCH = 8 << 20
+
+
+def matched_lines(files: DataFrame, steps: DataFrame) -> DataFrame:
+    """Every line on which a rule of the file's ``rules`` matches its original ``text``, with the matches that start there."""
+    columns = [*FILE_IN_CONFIG, "step", "line_no", "n_matches", "first_column", "line_text"]
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, size = [], 0
+        for pdf in batches:
+            for config_id, repo_id, path, text, rules in pdf.itertuples(index=False):
+                for found in linediff.matched_lines(compiled(rules), text):
+                    rows.append((config_id, repo_id, path, *found))
+                    size += len(found[-1]) + 100
+                    if size >= LINE_BATCH:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows, size = [], 0
+        yield pd.DataFrame(rows, columns=columns)
+
+    schema = (
+        "config_id bigint, repo_id bigint, path string, step int, line_no bigint, n_matches bigint, first_column bigint, line_text string"
+    )
+    lines = files.where(F.col("rules").isNotNull()).select(*FILE_IN_CONFIG, "text", "rules").mapInPandas(find, schema)
+    distinct = lines.dropDuplicates([*FILE_IN_CONFIG, "step", "line_no"])
+    return distinct.join(steps.select("config_id", "step", "rule_id"), ["config_id", "step"]).select(
+        *FILE_IN_CONFIG, "rule_id", "line_no", "n_matches", "first_column", "line_text"
+    )
+
+
 def _repo_rule_pairs(scope: DataFrame, steps: DataFrame) -> DataFrame:
-    """Every accepted repository of a manifest with every rule of its set (rules are a small fixed table)."""
-    rules = F.broadcast(steps.select("config_id", "rule_id", "rule_ord", "step", "pattern"))
+    """Every accepted repository of a manifest with every rule of its set."""
+    rules = steps.select("config_id", "rule_id", "rule_ord", "step", "pattern")
     return scope.select("config_id", "repo_id", "repo_key", "listed_ord").join(rules, "config_id")
 
 
@@ -160,29 +194,25 @@ def top_matched_files(fmc: DataFrame, k: int = 10) -> DataFrame:
 def rule_overlap(evaluated: DataFrame, steps: DataFrame) -> DataFrame:
     """Rule pairs of a manifest that both match one file, with the number of such files and their counts.
 
-    Pairs come from the small rule table, joined by broadcast to each file's count vector, so only files
-    matched by at least two rules are paired and no per-file shuffle is needed before the final aggregate.
+    Each file pairs only the rules that match it, so rules without matches cost nothing.
     """
+    counts = F.transform("_eval.counts", lambda c, i: F.struct(i.alias("step"), c.alias("count")))
     per_file = (
-        evaluated.select(*FILE_IN_CONFIG, F.col("_eval.counts").alias("counts"))
-        .where(F.size(F.filter("counts", lambda c: c > 0)) >= 2)
+        evaluated.select(*FILE_IN_CONFIG, F.filter(counts, lambda c: c["count"] > 0).alias("hits"))
+        .where(F.size("hits") >= 2)
         .dropDuplicates(FILE_IN_CONFIG)
     )
-    a = steps.select("config_id", F.col("step").alias("step_a"), F.col("rule_id").alias("rule_a"))
-    b = steps.select(F.col("config_id").alias("config_b"), F.col("step").alias("step_b"), F.col("rule_id").alias("rule_b"))
-    pairs = a.join(b, (a.config_id == b.config_b) & (a.step_a < b.step_b)).drop("config_b")
-    count_a = F.element_at("counts", F.col("step_a") + 1)
-    count_b = F.element_at("counts", F.col("step_b") + 1)
-    return (
-        per_file.join(F.broadcast(pairs), "config_id")
-        .where((count_a > 0) & (count_b > 0))
-        .groupBy("config_id", "rule_a", "rule_b")
-        .agg(
-            F.count(F.lit(1)).alias("n_files"),
-            F.sum(count_a).cast("bigint").alias("matches_a"),
-            F.sum(count_b).cast("bigint").alias("matches_b"),
-        )
+    firsts = per_file.select("config_id", "hits", F.posexplode("hits").alias("i", "a"))
+    pairs = firsts.select("config_id", "a", F.explode(F.slice("hits", F.col("i") + 2, F.size("hits"))).alias("b"))
+    totals = pairs.groupBy("config_id", F.col("a.step").alias("step_a"), F.col("b.step").alias("step_b")).agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("a.count").cast("bigint").alias("matches_a"),
+        F.sum("b.count").cast("bigint").alias("matches_b"),
     )
+    for side in ("a", "b"):
+        rule = steps.select("config_id", F.col("step").alias(f"step_{side}"), F.col("rule_id").alias(f"rule_{side}"))
+        totals = totals.join(rule, ["config_id", f"step_{side}"])
+    return totals.select("config_id", "rule_a", "rule_b", "n_files", "matches_a", "matches_b")
 
 
 def approx_rule_reach(evaluated: DataFrame, steps: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -67,9 +67,8 @@ def exclusion_audit(run_configs: DataFrame, catalog: DataFrame, source_files: Da
         .join(accepted, "repo_id")
         .select("config_id", "repo_id", "path", qualified_path().alias("qualified"))
     )
-    small_entries = F.broadcast(entries)
     exact = (
-        quals.join(small_entries, (quals.config_id == entries.config_id) & (quals.qualified == entries.entry))
+        quals.join(entries, (quals.config_id == entries.config_id) & (quals.qualified == entries.entry))
         .select(entries.config_id, entries.pos, quals.repo_id, quals.path)
         .distinct()
         .groupBy("config_id", "pos")
@@ -82,7 +81,7 @@ def exclusion_audit(run_configs: DataFrame, catalog: DataFrame, source_files: Da
     )
     dirs = quals.select(F.col("config_id").alias("dir_config_id"), F.explode(prefixes).alias("prefix"))
     is_dir = (
-        dirs.join(small_entries, (dirs.dir_config_id == entries.config_id) & (dirs.prefix == entries.entry))
+        dirs.join(entries, (dirs.dir_config_id == entries.config_id) & (dirs.prefix == entries.entry))
         .select(entries.config_id, entries.pos)
         .distinct()
         .withColumn("is_dir", F.lit(True))

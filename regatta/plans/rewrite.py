@@ -43,6 +43,11 @@ def apply_rewrites(spark: SparkSession, root: str) -> DataFrame:
     return _changes(Workspace(spark, root)).select(*rewrite_ops.APPLY_COLUMNS)
 
 
+def change_patches(spark: SparkSession, root: str) -> DataFrame:
+    """One unified diff per changed file of prod manifests, to review a rollout or apply it with ordinary tools."""
+    return rewrite_ops.change_patches(Workspace(spark, root).evaluated(("new_text", "changed"), PROD))
+
+
 def change_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Hashes of original bytes and new text for every file the rewrite writes."""
     return rewrite_ops.change_manifest(_changed_rows(Workspace(spark, root)))
@@ -58,13 +63,13 @@ def rerun_drift(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace(spark, root)
     # The de-duplicated change set is a plan boundary: without it Catalyst would inline the first pass's
     # replacement chain into every use of the second pass's input.
-    return rewrite_ops.rerun_drift(_changes(ws), ws.rule_sets, ws.steps)
+    return rewrite_ops.rerun_drift(_changes(ws), ws.steps)
 
 
 def rerun_convergence(spark: SparkSession, root: str, limit: int = 5) -> DataFrame:
     """Passes of the rule set each changed file needs until the text stops changing, up to ``limit``."""
     ws = Workspace(spark, root)
-    return rewrite_ops.rerun_convergence(_changed_rows(ws), ws.rule_sets, limit)
+    return rewrite_ops.rerun_convergence(_changed_rows(ws), limit)
 
 
 def rule_fire_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +110,7 @@ def sampled_rule_trial(spark: SparkSession, root: str, fraction: float = 0.1, se
     buckets = 1 << 30
     in_sample = F.pmod(F.xxhash64(F.lit(seed), "repo_id", "path"), F.lit(buckets)) < F.lit(int(fraction * buckets))
     scoped = ws.scoped().where(in_sample)
-    evaluated = matching.evaluate(scoped, ws.rule_sets, ("counts", "changed"))
+    evaluated = matching.evaluate(ws.with_rules(scoped), ("counts", "changed"))
     per_file = evaluated.select(*FILE_IN_CONFIG, "_eval").dropDuplicates(FILE_IN_CONFIG)
     per_config = per_file.groupBy("config_id").agg(
         F.count(F.lit(1)).alias("sampled_files"), F.count_if("_eval.changed").alias("sampled_changed")
@@ -200,7 +205,6 @@ def run_rewrite_job(spark: SparkSession, root: str, dest: str) -> dict[str, str]
     staged = evaluated.select(
         *FILE_IN_CONFIG,
         "repo_key",
-        "rule_set_id",
         "mode",
         "lossy",
         F.struct(

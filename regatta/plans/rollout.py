@@ -92,6 +92,13 @@ def duplicate_open_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rollout_burndown(spark: SparkSession, root: str) -> DataFrame:
+    """Per manifest and day, repositories with their rollout request open, closed or not yet raised."""
+    ws = Workspace(spark, root)
+    exports = ws.table("pull_requests")
+    return requests.rollout_burndown(ws.scope, requests.merge_pull_request_exports(exports), exports)
+
+
 def _open_requests(ws: Workspace) -> DataFrame:
     refs = ws.table("branch_refs")
     merged = requests.merge_pull_request_exports(ws.table("pull_requests"))

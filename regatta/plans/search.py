@@ -101,6 +101,12 @@ def file_match_counts(spark: SparkSession, root: str) -> DataFrame:
     return Workspace(spark, root).file_match_counts()
 
 
+def matched_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line on which a manifest's rules match, with its number and text, to judge patterns before a rollout."""
+    ws = Workspace(spark, root)
+    return matching.matched_lines(ws.with_rules(ws.scoped()), ws.steps)
+
+
 def rule_totals(spark: SparkSession, root: str) -> DataFrame:
     """Matches and matched files per repository and rule, zeros included."""
     ws = Workspace(spark, root)

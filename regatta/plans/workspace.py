@@ -1,9 +1,8 @@
 """Shared inputs of the jobs: tables, validated manifests and repositories, rule sets and in-scope files.
 
-A ``Workspace`` builds each derived DataFrame once per job.  Only the rule and manifest tables, which are small
-and fixed, are collected to the driver, after a size check, to ship the rules with the regex UDF.  Tables that
-grow with the data but are read in several branches (the repository scope, per-repository totals) are
-checkpointed into ``spark.checkpoint.dir`` instead.
+A ``Workspace`` builds each derived DataFrame once per job.  Tables that several branches of a job read (checked rules, manifests,
+the repository scope, per-repository totals) are checkpointed into ``spark.checkpoint.dir``.  None is collected to the
+driver, so the number of rules and manifests has no limit.
 """
 
 from __future__ import annotations
@@ -21,11 +20,6 @@ from regatta.operators.partitioning import BROADCAST_MAX_ROWS, sized_broadcast,
 from regatta.session import bound_arrow_batches, ensure_checkpoint_dir, ship_library
 from regatta.sources.tables import read_table
 
-# Bounds on the rule and manifest tables, which are collected and shipped to every task with the regex UDF.
-MAX_RULES = 10_000
-MAX_CONFIGS = 10_000
-MAX_STEPS = 100_000
-
 
 class Workspace:
     def __init__(
@@ -35,8 +29,10 @@ class Workspace:
         broadcast_rows: int = BROADCAST_MAX_ROWS,
         files_where: Column | None = None,
         spread_small_inputs: bool = True,
+        include_hidden: bool = False,
+        tables: dict[str, DataFrame] | None = None,
     ):
-        """``files_where`` restricts the file scan (for example to files modified after a cutoff); it is a
+        """``tables`` replaces input tables of the same name, for jobs that start from manifest files or working trees.  ``include_hidden`` also searches and rewrites files below hidden directories.  ``files_where`` restricts the file scan (for example to files modified after a cutoff); it is a
         plain filter, so Catalyst pushes it into the Parquet scan.  ``spread_small_inputs`` hash-partitions a scan
         that arrives in fewer splits than there are cores; large inputs never need it."""
         self.spark = spark
@@ -44,7 +40,8 @@ class Workspace:
         self.broadcast_rows = broadcast_rows
         self.files_where = files_where
         self.spread_small_inputs = spread_small_inputs
-        self._tables: dict[str, DataFrame] = {}
+        self.include_hidden = include_hidden
+        self._tables: dict[str, DataFrame] = dict(tables or {})
         ship_library(spark)
         bound_arrow_batches(spark)
         ensure_checkpoint_dir(spark)
@@ -62,29 +59,12 @@ class Workspace:
 
     @cached_property
     def checked_rules(self) -> DataFrame:
-        """Rules with their Python ``re`` checks, computed once and held as a small local table.
-
-        The rule table is small and does not grow with the data; its size is checked before it is collected,
-        so later plans reuse the checks instead of re-running the Python UDF in every branch.
-        """
-        checked = config_ops.checked_rules(self.table("rewrite_rules"))
-        rows = checked.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} rewrite rules; split the rule table")
-        return self.spark.createDataFrame(rows, checked.schema)
-
-    def _local(self, df: DataFrame, limit: int, what: str) -> DataFrame:
-        """Collect a small, fixed-size table once (after checking its size) and hold it as a local relation,
-        so every later plan joins it by broadcast instead of re-deriving it through shuffles."""
-        rows = df.limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"more than {limit} {what}; this table is expected to stay small")
-        return self.spark.createDataFrame(rows, df.schema)
+        """Rules with their Python ``re`` checks, computed once."""
+        return config_ops.checked_rules(self.table("rewrite_rules")).checkpoint()
 
     @cached_property
     def configs(self) -> DataFrame:
-        validated = config_ops.load_run_configs(self.table("run_configs"), self.checked_rules)
-        return self._local(validated, MAX_CONFIGS, "manifests")
+        return config_ops.load_run_configs(self.table("run_configs"), self.checked_rules).checkpoint()
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -117,16 +97,12 @@ class Workspace:
         steps = ordered.select(
             "config_id", "rule_set_id", "step", "rule_id", "rule_ord", "pattern", "replacement", "compiles", "issue"
         )
-        return self._local(steps, MAX_STEPS, "manifest rules")
+        return self.small(steps.checkpoint())
 
     @cached_property
-    def rule_sets(self) -> dict[int, list[tuple[int, str, str | None]]]:
-        """Rules of accepted manifests by rule set, in application order, collected once (bounded in size)."""
-        rows = self.steps.select("rule_set_id", "step", "rule_id", "pattern", "replacement").collect()
-        sets: dict[int, dict[int, tuple]] = {}
-        for row in rows:
-            sets.setdefault(row.rule_set_id, {})[row.step] = (row.rule_id, row.pattern, row.replacement)
-        return {key: [by_step[i] for i in sorted(by_step)] for key, by_step in sets.items()}
+    def rule_texts(self) -> DataFrame:
+        """The ordered rules of each set as one text, joined to the files so that their content stays where it is."""
+        return self.small(config_ops.rule_texts(self.steps).checkpoint())
 
     # Files ----------------------------------------------------------------------------------------------
 
@@ -144,10 +120,13 @@ class Workspace:
 
     def scoped(self, modes: tuple[str, ...] | None = None) -> DataFrame:
         scope = self.scope if modes is None else self.scope.where(F.col("mode").isin(*modes))
-        return scope_ops.files_in_scope(self.files, self.scope_side(scope))
+        return scope_ops.files_in_scope(self.files, self.scope_side(scope), self.include_hidden)
+
+    def with_rules(self, scoped: DataFrame) -> DataFrame:
+        return scoped.join(self.rule_texts, "rule_set_id", "left")
 
     def evaluated(self, fields: tuple[str, ...], modes: tuple[str, ...] | None = None) -> DataFrame:
-        return matching.evaluate(self.scoped(modes), self.rule_sets, fields)
+        return matching.evaluate(self.with_rules(self.scoped(modes)), fields)
 
     def file_match_counts(self, evaluated: DataFrame | None = None) -> DataFrame:
         evaluated = evaluated if evaluated is not None else self.evaluated(("counts",))

@@ -1,5 +1,6 @@
 """Rule evaluation edge cases: chaining, counting on the original text, templates and decoding."""
 
+import json
 import re
 
 import pytest
@@ -10,7 +11,7 @@ from regatta.functions import pyregex
 
 
 def run(data: bytes, rules):
-    compiled = [pyregex.compile_rule(i, p, r) for i, (p, r) in enumerate(rules)]
+    compiled = [pyregex.compile_rule(p, r) for p, r in rules]
     text = pyregex.decode_lossy(data)
     counts = pyregex.count_all(compiled, text)
     new_text, _ = pyregex.chain(compiled, text)
@@ -58,9 +59,9 @@ def test_check_rule_issues():
 
 
 def test_convergence():
-    rules = [pyregex.compile_rule(1, "MIT License", "MIT License (SPDX)")]
+    rules = [pyregex.compile_rule("MIT License", "MIT License (SPDX)")]
     assert pyregex.converge(rules, "MIT License", 5)[:2] == (5, False)
-    rules = [pyregex.compile_rule(1, "a", "b")]
+    rules = [pyregex.compile_rule("a", "b")]
     assert pyregex.converge(rules, "aa", 5)[:2] == (1, True)
     assert pyregex.converge(rules, "bb", 5)[:2] == (0, True)
 
@@ -72,7 +73,7 @@ patterns = st.sampled_from(["a", "x*", r"\w+", "a|b", r"(\w)_(\w)", r"^\s*#.*$",
 @settings(max_examples=200, deadline=None)
 @given(texts, st.lists(st.tuples(patterns, st.sampled_from(["-", r"\1", "", "zz"])), min_size=1, max_size=4))
 def test_matches_python_re(text, rules):
-    compiled = [pyregex.compile_rule(i, p, r) for i, (p, r) in enumerate(rules)]
+    compiled = [pyregex.compile_rule(p, r) for p, r in rules]
     counts, new_text, fired = pyregex.count_and_chain(compiled, text)
     assert counts == [len(re.findall(p, text)) for p, _ in rules]
     current = text
@@ -89,9 +90,10 @@ def test_matches_python_re(text, rules):
 def test_repeated_groups_on_long_text_and_many_rules(spark):
     from regatta.operators.matching import evaluate
 
-    rules = [(1, "(ab|cd)+", "x")] + [(i, f"word{i}", "y") for i in range(2, 51)]
-    df = spark.createDataFrame([("ab" * 500_000, 1)], "text string, rule_set_id long")
-    done = evaluate(df, {1: rules}, ("counts", "new_text", "changed")).where("_eval.changed")
+    rules = [("(ab|cd)+", "x")] + [(f"word{i}", "y") for i in range(2, 51)]
+    rules = json.dumps([{"pattern": p, "replacement": r} for p, r in rules])
+    df = spark.createDataFrame([("ab" * 500_000, rules)], "text string, rules string")
+    done = evaluate(df, ("counts", "new_text", "changed")).where("_eval.changed")
     assert done._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     row = done.select("_eval").first()._eval
     assert row.counts[0] == 1 and row.new_text == "x"

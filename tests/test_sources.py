@@ -67,16 +67,125 @@ def test_tree_scan(spark):
     # The listing is split at different depths; the result must not depend on where.
     for depth in (1, 2, 3):
         rows = {r.path: r for r in scan.scan_trees(spark, root, ids, split_depth=depth).collect()}
-        assert set(rows) == visible | {"dangling", "src/gone"}, depth
+        assert set(rows) == visible | {"dangling", "src/gone", ""}, depth
+        assert rows[""].repo_id == 3 and rows[""].error.startswith("FileNotFoundError")
         assert rows["dangling"].error is not None and rows["dangling"].n_bytes is None
         assert rows["src/gone"].error is not None
         assert rows["empty.txt"].n_bytes == 0 and rows["empty.txt"].md5 == "d41d8cd98f00b204e9800998ecf8427e"
         assert rows["blob.bin"].n_bytes == 2
         with_hidden = {r.path for r in scan.scan_trees(spark, root, ids, include_hidden=True, split_depth=depth).collect()}
-        assert with_hidden == set(files) | {"dangling", "src/gone"}, depth
+        assert with_hidden == set(files) | {"dangling", "src/gone", ""}, depth
 
 
 def test_tree_scan_rejects_split_depth_below_one(spark):
     ids = spark.range(1, 2).select(F.col("id").alias("repo_id"))
     with pytest.raises(ValueError):
         scan.scan_trees(spark, tempfile.mkdtemp(), ids, split_depth=0)
+
+
+def test_malformed_manifests_are_rejected_with_a_reason(spark):
+    """All files are made up for the test."""
+    folder = tempfile.mkdtemp(prefix="manifests-")
+    good = '{"targetRepos": [{"name": "a"}], "replacements": {"x": "y", "x": "z"}}'
+    files = {
+        "good": (good, None, 1, 1), "cut": (good[:-1], "bad_json"), "twice": (good * 2, "bad_json"), "empty": ("", "bad_json"),
+        "nan": ('{"targetRepos": [NaN]}', "bad_json"), "list": (f"[{good}]", "not_an_object"), "bare": ('{"replacements": {}}', "no_repos"),
+        "object": ('{"targetRepos": {}}', "no_repos"), "none": ('{"targetRepos": []}', None, 0, 0),
+        "mode": ('{"targetRepos": [], "mode": "staging"}', "bad_mode"), "number": ('{"targetRepos": [], "mode": 1}', "bad_mode"),
+        "null": ('{"targetRepos": [], "replacements": {"x": null}}', "bad_template"),
+        "name": ('{"targetRepos": [], "replacements": {"x": "\\\\g<n>"}}', "bad_template"),
+        "last": ('{"targetRepos": [], "replacements": {"x": null, "x": "y"}}', None, 0, 1),
+        "rules": ('{"targetRepos": [], "replacements": [1]}', "bad_template"),
+    }
+    for name, (text, *_) in files.items():
+        write(os.path.join(folder, f"{name}.json"), text)
+    os.symlink(os.path.join(folder, "nowhere"), os.path.join(folder, "gone.json"))
+    found = {r.file_name[:-5]: r for r in manifests.check_manifest_files(manifests.read_manifests(spark, folder)).collect()}
+    assert found.pop("gone").reject_reason == "unreadable"
+    assert {n: r.reject_reason for n, r in found.items()} == {n: f[1] for n, f in files.items()}
+    assert all(r.accepted == (r.reject_reason is None) for r in found.values())
+    assert {n: (r.n_repos, r.n_rules) for n, r in found.items() if r.accepted} == {n: f[2:] for n, f in files.items() if f[1] is None}
+
+
+def test_unreadable_directories_are_listed_with_their_error(monkeypatch, tmp_path):
+    for rel in ("a/locked/x", "a/open/y", "b"):
+        os.makedirs((tmp_path / rel).parent, exist_ok=True)
+        (tmp_path / rel).write_bytes(b"")
+    plain = os.scandir
+
+    def guarded(path):
+        if str(path).endswith("locked"):
+            raise PermissionError(13, "Permission denied")
+        return plain(path)
+
+    monkeypatch.setattr(os, "scandir", guarded)
+    found = set(scan.list_below(str(tmp_path), "", False))
+    assert found == {("a/locked", False, "PermissionError: Permission denied"), ("a/open/y", False, None), ("b", False, None)}
+    assert set(scan.list_below(str(tmp_path), "", False, 1)) == {("a", True, None), ("b", False, None)}
+
+
+def test_search_from_manifest_files_and_working_trees(spark):
+    """From files on disk to the report; manifests and trees are made up for the test."""
+    from regatta.plans.from_files import search_manifest_files
+
+    base = tempfile.mkdtemp(prefix="from-files-")
+    folder, trees = os.path.join(base, "manifests"), os.path.join(base, "trees")
+    provider = {"type": "GitHub", "domain": "github.com", "ownerOrOrg": "team"}
+    repo = lambda name, kind="remote": {"name": name, "source": f"/src/{name}-dir/", "type": kind, "scmProvider": provider}
+    job = {"targetRepos": [repo("alpha"), repo("beta", "local"), repo("lost"), repo("odd", "mirror")],
+           "replacements": {"old": "new", "b+": "c", "(": "x"}, "filesToExclude": ["alpha/skip.txt"]}
+    os.makedirs(folder)
+    write(os.path.join(folder, "job.json"), json.dumps(job))
+    write(os.path.join(folder, "dry.json"), json.dumps({"mode": "dev", "targetRepos": [repo("alpha")], "replacements": {"o": ""}}))
+    write(os.path.join(folder, "broken.json"), json.dumps(job)[:-1])
+    files = {"job/alpha/src/a.txt": b"old bb old b", "job/alpha/skip.txt": b"old", "job/alpha/.ci/x": b"old", "job/alpha/.env": b"old",
+             "job/beta-dir/b": b"\xffold", "dry/alpha/c": b"oo"}
+    for rel, data in files.items():
+        os.makedirs(os.path.dirname(os.path.join(trees, rel)), exist_ok=True)
+        with open(os.path.join(trees, rel), "wb") as out:
+            out.write(data)
+    os.symlink(os.path.join(base, "nowhere"), os.path.join(trees, "job/alpha/src/gone"))
+    out = search_manifest_files(spark, f"file://{folder}", trees)
+    report = {(r.file_name, r.pos, r.repo_key, r.pattern): (r.match_count, [tuple(f) for f in r.matched_files]) for r in out["report"].collect()}
+    assert report == {
+        ("job.json", 0, "alpha", "old"): (3, [(".env", 1), ("src/a.txt", 2)]),
+        ("job.json", 0, "alpha", "b+"): (2, [("src/a.txt", 2)]),
+        ("job.json", 0, "alpha", "("): (0, []),
+        ("job.json", 1, "beta-dir", "old"): (1, [("b", 1)]),
+        ("job.json", 1, "beta-dir", "b+"): (0, []),
+        ("job.json", 1, "beta-dir", "("): (0, []),
+        ("job.json", 2, "lost", "old"): (0, []),
+        ("job.json", 2, "lost", "b+"): (0, []),
+        ("job.json", 2, "lost", "("): (0, []),
+        ("dry.json", 0, "alpha", "o"): (2, [("c", 2)]),
+    }
+    errors = {(r.file_name, r.repo_key, r.path): r.read_error.split(":")[0] for r in out["errors"].collect()}
+    assert errors == {("job.json", "alpha", "src/gone"): "FileNotFoundError", ("job.json", "lost", ""): "FileNotFoundError"}
+    assert [tuple(r) for r in out["rejected"].collect()] == [("broken.json", "bad_json")]
+    hidden = search_manifest_files(spark, folder, trees, include_hidden=True)["report"].where("pattern = 'old' and repo_key = 'alpha'").first()
+    assert hidden.match_count == 4
+
+
+def test_more_manifests_than_a_driver_should_hold(spark):
+    """Rules and manifests have no upper limit: 10,001 manifests, each with a rule of its own."""
+    from regatta.operators.matching import search_report
+    from regatta.plans.workspace import Workspace
+
+    n = 10_001
+    ids = spark.range(n)
+    tables = {
+        "rewrite_rules": ids.selectExpr("id rule_id", "id rule_set_id", "0 rule_ord", "'k' || id || '\\\\b' pattern", "'' replacement"),
+        "run_configs": ids.selectExpr(
+            "id config_id", "'dev' mode", "id rule_set_id", "'t' target_branch", "'' base_branch", "'' commit_title",
+            "array('') commit_description", "array('') exclusions",
+            "cast(null as struct<github:struct<base:string>,azuredevops:struct<title:string>>) pull_request",
+        ),
+        "repositories": ids.selectExpr(
+            "id repo_id", "'r' name", "'remote' kind", "'s' source", "'github' provider", "'' base_url", "'' project", "'d' domain",
+            "'o' owner", "id config_id", "0 listed_ord",
+        ),
+        "source_files": ids.selectExpr("id repo_id", "'f' path", "cast('k' || id || ' k1' as binary) content", "cast(null as string) read_error", "now() modified_at"),
+    }
+    ws = Workspace(spark, "", tables=tables, spread_small_inputs=False)
+    report = search_report(ws.scope, ws.steps, ws.file_match_counts())
+    assert report.where("match_count = if(config_id = 1, 2, 1)").count() == n
