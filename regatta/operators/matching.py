@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regatta.functions import linediff
-from regatta.functions.text import top_dir
+from regatta.functions.text import in_hidden_dir, top_dir
 from regatta.functions.udfs import compiled, rule_engine
 
 FILE_IN_CONFIG = ["config_id", "repo_id", "path"]
@@ -165,6 +165,24 @@ def search_report(scope: DataFrame, steps: DataFrame, fmc: DataFrame) -> DataFra
     )
 
 
+def hidden_share(scope: DataFrame, steps: DataFrame, fmc: DataFrame) -> DataFrame:
+    """Per repository and rule: all matches, and those in files below a hidden directory, which a search leaves out by default."""
+    hidden = in_hidden_dir(F.col("path"))
+    found = fmc.groupBy("config_id", "repo_id", "rule_id").agg(
+        F.sum("match_count").alias("match_count"),
+        F.sum(F.when(hidden, F.col("match_count"))).alias("hidden_count"),
+        F.sort_array(F.collect_list(F.when(hidden, F.struct("path", "match_count")))).alias("hidden_files"),
+    )
+    empty = F.array().cast("array<struct<path:string,match_count:bigint>>")
+    return _repo_rule_pairs(scope, steps).join(found, ["config_id", "repo_id", "rule_id"], "left").select(
+        "config_id",
+        "repo_id",
+        "rule_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("match_count", "hidden_count")],
+        F.coalesce("hidden_files", empty).alias("hidden_files"),
+    )
+
+
 def directory_match_rollup(fmc: DataFrame) -> DataFrame:
     """Matches per top-level directory, repository and rule."""
     return (

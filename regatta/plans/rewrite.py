@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from regatta.operators import files as file_ops
 from regatta.operators import matching
 from regatta.operators import rewrite as rewrite_ops
 from regatta.operators.matching import FILE_IN_CONFIG
+from regatta.plans.published import PublishedTables
 from regatta.plans.versioned import VersionedTable
 from regatta.plans.workspace import Workspace
 from regatta.session import work_dir
@@ -184,59 +184,67 @@ def incremental_rewrite(spark: SparkSession, root: str, cutoff: dt.datetime | No
     return refresh_change_set(spark, root, store)
 
 
-def run_rewrite_job(spark: SparkSession, root: str, dest: str) -> dict[str, str]:
-    """The end-to-end rewrite: report, change set of prod manifests, change manifest and error report.
-
-    One regex pass over the in-scope files feeds every output: its small per-file results (counts, and the new
-    text of changed prod files only) are checkpointed to the shared checkpoint folder, which also cuts the
-    lineage.  Every attempt writes to a folder of its own below ``dest`` and is published by one final record, whose
-    presence fails later runs instead of replacing anything.  No input is ever modified, so a re-run after a stop gives
-    the same files and never applies rules twice.  Dev manifests contribute to the report and write no changes.
-    """
-    base = dest.rstrip("/")
-    if base.startswith(root.rstrip("/") + "/") or base == root.rstrip("/"):
-        raise ValueError("the rewrite writes to a new location, never into its input folder")
-    published = VersionedTable(spark, base)
-    if published.latest() is not None:
-        raise FileExistsError(f"{base} already holds a finished rewrite")
-    ws = Workspace(spark, root)
-    evaluated = ws.evaluated(("counts", "new_text", "changed"))
+def written_evaluation(ws: Workspace) -> DataFrame:
+    """What one regex pass over the in-scope files gives the jobs that write: counts, and the new text of changed prod files only."""
     writes = (F.col("mode") == "prod") & F.col("_eval.changed")
-    staged = evaluated.select(
+    return ws.evaluated(("counts", "new_text", "changed")).select(
         *FILE_IN_CONFIG,
         "repo_key",
         "mode",
         "lossy",
-        F.struct(
-            F.col("_eval.counts").alias("counts"),
-            F.when(writes, F.col("_eval.new_text")).alias("new_text"),
-            F.col("_eval.changed").alias("changed"),
-        ).alias("_eval"),
+        F.struct(F.col("_eval.counts").alias("counts"), F.when(writes, F.col("_eval.new_text")).alias("new_text")).alias("_eval"),
         F.when(writes, utf8_length(F.col("text"))).alias("old_bytes"),
         F.when(writes, F.md5(F.coalesce(F.col("content"), F.lit(b"").cast("binary")))).alias("old_md5"),
-    ).checkpoint()
-    attempt = f"{base}/attempt-{uuid.uuid4().hex[:12]}"
-    outputs = {name: f"{attempt}/{name}" for name in ("search_report", "changes", "change_manifest", "errors")}
-    fmc = matching.file_match_counts(staged, ws.steps)
-    matching.search_report(ws.scope, ws.steps, fmc).write.mode("errorifexists").parquet(outputs["search_report"])
-    changes = (
-        staged.where(writes)
-        .select(
-            *FILE_IN_CONFIG,
-            "repo_key",
-            F.col("_eval.new_text").alias("new_text"),
-            "old_bytes",
-            utf8_length(F.col("_eval.new_text")).alias("new_bytes"),
-            "lossy",
-            "old_md5",
-        )
-        .dropDuplicates(FILE_IN_CONFIG)
-    )
-    changes.select(*rewrite_ops.APPLY_COLUMNS).write.mode("errorifexists").partitionBy("config_id").parquet(
-        outputs["changes"]
     )
-    rewrite_ops.change_manifest(changes).write.mode("errorifexists").parquet(outputs["change_manifest"])
+
+
+def written_changes(evaluation: DataFrame) -> DataFrame:
+    """The changed prod files of a stored evaluation, one row each."""
+    new = evaluation.where("_eval.new_text is not null").withColumn("new_text", F.col("_eval.new_text"))
+    return new.withColumn("new_bytes", utf8_length(F.col("new_text"))).drop("_eval").dropDuplicates(FILE_IN_CONFIG)
+
+
+def run_rewrite_job(spark: SparkSession, root: str, dest: str, include_hidden: bool = False) -> dict[str, str]:
+    """The end-to-end rewrite: report, change set of prod manifests, change manifest and error report, published together.
+
+    One regex pass over the in-scope files feeds every output.  A job that was stopped goes on at the same ``dest`` from the outputs
+    that are complete; a finished one is never replaced.  No input is ever modified, so a re-run gives the same files and never
+    applies rules twice.  Dev manifests contribute to the report and write no changes.  Returns the folder of each output.
+    """
+    base = dest.rstrip("/")
+    if base.startswith(root.rstrip("/") + "/") or base == root.rstrip("/"):
+        raise ValueError("the rewrite writes to a new location, never into its input folder")
+    published = PublishedTables(spark, base)
+    if published.latest():
+        raise FileExistsError(f"{base} already holds a finished rewrite")
+    ws = Workspace(spark, root, include_hidden=include_hidden)
+    counts = lambda read: matching.file_match_counts(read("evaluated"), ws.steps)
     quarantined = file_ops.quarantine(ws.table("source_files"))
-    matching.error_report(quarantined, ws.steps, staged, fmc).write.mode("errorifexists").parquet(outputs["errors"])
-    published.commit(spark.createDataFrame(list(outputs.items()), "output string, path string"))
-    return outputs
+    published.run(
+        {
+            "evaluated": lambda read: written_evaluation(ws),
+            "search_report": lambda read: matching.search_report(ws.scope, ws.steps, counts(read)),
+            "changes": lambda read: written_changes(read("evaluated")).select(*rewrite_ops.APPLY_COLUMNS, "old_md5"),
+            "change_manifest": lambda read: rewrite_ops.change_manifest(read("changes")),
+            "errors": lambda read: matching.error_report(quarantined, ws.steps, read("evaluated"), counts(read)),
+        }
+    )
+    return published.folders()
+
+
+def rewrite_job_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Run the rewrite job into a new folder and list what it wrote, as read back from there."""
+    outputs = run_rewrite_job(spark, root, work_dir(spark, "rewrite-job"))
+    read = lambda name: spark.read.parquet(outputs[name])
+    none = lambda kind: F.lit(None).cast(kind)
+    key = ["config_id", "repo_id"]
+    changes = read("changes").select(
+        F.lit("changes").alias("output"), *key, "path", none("bigint").alias("rule_id"), F.md5("new_text").alias("digest"), F.col("new_bytes").alias("amount")
+    )
+    manifest = read("change_manifest").select(
+        F.lit("manifest").alias("output"), *key, "path", none("bigint").alias("rule_id"), F.col("new_md5").alias("digest"), none("bigint").alias("amount")
+    )
+    report = read("search_report").select(
+        F.lit("report").alias("output"), *key, none("string").alias("path"), "rule_id", none("string").alias("digest"), F.col("match_count").alias("amount")
+    )
+    return changes.unionByName(manifest).unionByName(report)

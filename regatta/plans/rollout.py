@@ -9,6 +9,7 @@ from regatta.operators import branches, plan as plan_ops, requests, snapshots
 from regatta.operators import stages as stage_ops
 from regatta.plans.versioned import VersionedTable
 from regatta.plans.workspace import Workspace
+from regatta.session import work_dir
 
 
 def _layers(ws: Workspace) -> DataFrame:
@@ -31,6 +32,13 @@ def commit_next_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.commit_next_snapshot(_layers(ws), ws.table("repositories"), ws.table("run_configs"))
 
 
+def commit_staged_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The next commit of each listed repository without automatic staging, read back from a new version."""
+    dest = work_dir(spark, "staged-snapshots")
+    write_next_snapshot(spark, root, dest, auto_stage=False)
+    return VersionedTable(spark, dest).read()
+
+
 def commit_contents(spark: SparkSession, root: str) -> DataFrame:
     """Added, modified and deleted paths of each repository's next commit."""
     ws = Workspace(spark, root)
@@ -114,13 +122,17 @@ def _repo_totals(ws: Workspace) -> DataFrame:
     return ws.repo_totals()
 
 
-def _plan(ws: Workspace, totals: DataFrame | None = None) -> DataFrame:
-    totals = totals if totals is not None else _repo_totals(ws)
+def plan_with_totals(ws: Workspace, totals: DataFrame) -> DataFrame:
+    """The resume plan for per-repository match totals that a job already has."""
     status = snapshots.status_counts(snapshots.file_status(_layers(ws)))
     unpushed = branches.unpushed_commits(ws.table("branch_refs"), ws.table("ref_commits"))
     return plan_ops.resume_plan(ws.scope, totals, status, unpushed, _open_requests(ws))
 
 
+def _plan(ws: Workspace, totals: DataFrame | None = None) -> DataFrame:
+    return plan_with_totals(ws, totals if totals is not None else _repo_totals(ws))
+
+
 def resume_plan(spark: SparkSession, root: str) -> DataFrame:
     """End-to-end resume decision for every accepted repository of every accepted manifest."""
     return _plan(Workspace(spark, root))
@@ -190,9 +202,11 @@ def config_run_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_next_snapshot(spark: SparkSession, root: str, snapshots_path: str) -> int:
+def write_next_snapshot(spark: SparkSession, root: str, snapshots_path: str, auto_stage: bool = True) -> int:
     """Write the next commit of every listed repository as a new version; earlier versions stay unchanged."""
-    return VersionedTable(spark, snapshots_path).commit(commit_next_snapshot(spark, root))
+    ws = Workspace(spark, root)
+    commit = snapshots.commit_next_snapshot(_layers(ws), ws.table("repositories"), ws.table("run_configs"), auto_stage)
+    return VersionedTable(spark, snapshots_path).commit(commit)
 
 
 def write_outbox(spark: SparkSession, root: str, dest: str) -> str:

@@ -133,6 +133,12 @@ def search_report(spark: SparkSession, root: str) -> DataFrame:
     return matching.search_report(ws.scope, ws.steps, ws.file_match_counts())
 
 
+def search_hidden_dirs(spark: SparkSession, root: str) -> DataFrame:
+    """Search with hidden directories included, and show what the default search leaves behind in them."""
+    ws = Workspace(spark, root, include_hidden=True)
+    return matching.hidden_share(ws.scope, ws.steps, ws.file_match_counts())
+
+
 def error_report(spark: SparkSession, root: str) -> DataFrame:
     """Unreadable files and unusable rules, with how many files each affects."""
     ws = Workspace(spark, root)

@@ -3,108 +3,51 @@
 A row counts for the UTC hour of its ``logged_at`` only if it arrived (``received_at``) no later than one hour
 after that hour ends; later rows are dropped.  Copies of a logged stage count once.
 
-State is kept per (hour, stage) by ``applyInPandasWithState``: counters, the distinct repositories and the keys
-of rows already counted.  The watermark runs on ``received_at``, the arrival clock, so a window's state is
-released once arrivals are past its tolerance and state stays bounded on an endless stream.  Each micro-batch's
-updated rows are written idempotently under their batch id; the current result is the newest row per key.
-After a stop, the query restarts from its checkpoint: state and source offsets are restored and a replayed batch
-overwrites its own output, so nothing is counted twice.
+Spark's own aggregation keeps the state: per hour, stage and repository the set of logged attempts, in which copies collapse, so a busy
+hour spreads over its repositories.  The lateness rule is a plain filter.  The watermark only decides how long state is
+kept, and so how far files of the log may arrive out of order.  Each micro-batch's updated rows are written
+under their batch id; the current result adds up the newest row of each key.  After a stop, the query restarts from its
+checkpoint: state and source offsets are restored and a replayed batch overwrites its own output, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from regatta.operators.stages import MICROS_PER_HOUR, utc_hour_start
-from regatta.session import ship_library, work_dir
+from regatta.session import work_dir
 from regatta.sources.tables import SCHEMAS
 
-TOLERANCE = "1 hour"
-TOLERANCE_MICROS = MICROS_PER_HOUR
-
-STATUS_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("stage", T.StringType()),
-        T.StructField("n_ok", T.LongType()),
-        T.StructField("n_failed", T.LongType()),
-        T.StructField("n_repos", T.LongType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("n_ok", T.LongType()),
-        T.StructField("n_failed", T.LongType()),
-        T.StructField("seen", T.ArrayType(T.StringType())),
-        T.StructField("repos", T.ArrayType(T.LongType())),
-    ]
-)
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    window_start, stage = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        n_ok, n_failed, seen, repos = state.get
-        seen, repos = set(seen), set(repos)
-    else:
-        n_ok, n_failed, seen, repos = 0, 0, set(), set()
-    for pdf in batches:
-        for run_id, stage_ord, repo_id, ok in zip(pdf["run_id"], pdf["stage_ord"], pdf["repo_id"], pdf["ok"]):
-            row_key = f"{run_id}:{stage_ord}"
-            if row_key in seen:
-                continue
-            seen.add(row_key)
-            repos.add(int(repo_id))
-            if ok:
-                n_ok += 1
-            else:
-                n_failed += 1
-    state.update((n_ok, n_failed, sorted(seen), sorted(repos)))
-    window_end_ms = int(pd.Timestamp(window_start).value // 1_000_000) + 3_600_000
-    state.setTimeoutTimestamp(window_end_ms + TOLERANCE_MICROS // 1000)
-    yield pd.DataFrame(
-        {
-            "window_start": [window_start],
-            "stage": [stage],
-            "n_ok": [n_ok],
-            "n_failed": [n_failed],
-            "n_repos": [len(repos)],
-        }
-    )
+#: How much older than the newest logged stage the rows of a file may be when the file arrives.
+FILE_DISORDER = "7 days"
+UPDATES = "window_start timestamp, stage string, repo_id bigint, n_ok bigint, n_failed bigint, batch_id bigint"
 
 
-def hourly_status_updates(stream: DataFrame, watermark: str = TOLERANCE) -> DataFrame:
-    """Streaming updates of (window_start, stage, n_ok, n_failed, n_repos) from a stage-log stream."""
-    window_start = utc_hour_start(F.col("logged_at"))
-    deadline = F.timestamp_micros(F.unix_micros(window_start) + MICROS_PER_HOUR + TOLERANCE_MICROS)
-    counted = (
-        stream.withColumn("window_start", window_start)
-        .where(F.col("received_at") <= deadline)
-        .withWatermark("received_at", watermark)
-        .select("window_start", "stage", "run_id", "stage_ord", "repo_id", "ok", "received_at")
+def hourly_status_updates(stream: DataFrame, file_disorder: str = FILE_DISORDER) -> DataFrame:
+    """Streaming updates of (window_start, stage, repo_id, n_ok, n_failed) from a stage-log stream."""
+    deadline = F.timestamp_micros(F.unix_micros(utc_hour_start(F.col("logged_at"))) + 2 * MICROS_PER_HOUR)
+    on_time = stream.where(F.col("received_at") <= deadline).withWatermark("logged_at", file_disorder)
+    logged = on_time.groupBy(F.window("logged_at", "1 hour").alias("hour"), "stage", "repo_id").agg(
+        F.collect_set(F.struct("run_id", "stage_ord", "ok")).alias("stages")
     )
-    return counted.groupBy("window_start", "stage").applyInPandasWithState(
-        _update, STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    count = lambda kept: F.size(F.filter("stages", kept)).cast("bigint")
+    return logged.select(
+        F.col("hour.start").alias("window_start"),
+        "stage",
+        "repo_id",
+        count(lambda s: s.ok).alias("n_ok"),
+        count(lambda s: ~s.ok).alias("n_failed"),
     )
 
 
 def start_rollout_monitor(
-    spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = False
+    spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = False, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Start the monitor on stage-log files under ``source``; updates land under ``output``."""
-    ship_library(spark)
-    stream = spark.readStream.schema(SCHEMAS["stage_log"]).parquet(source)
+    reader = spark.readStream.schema(SCHEMAS["stage_log"])
+    stream = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
@@ -122,14 +65,11 @@ def start_rollout_monitor(
 
 
 def current_status(spark: SparkSession, output: str) -> DataFrame:
-    """The newest update of every (window_start, stage) written by the monitor."""
-    schema = T.StructType([*STATUS_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    updates = spark.read.schema(schema).parquet(f"{output}/batch=*")
-    newest = Window.partitionBy("window_start", "stage").orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("_r", F.row_number().over(newest))
-        .where(F.col("_r") == 1)
-        .select("window_start", "stage", "n_ok", "n_failed", "n_repos")
+    """Succeeded and failed stages and distinct repositories of every hour and stage, from the newest updates."""
+    updates = spark.read.schema(UPDATES).parquet(f"{output}/batch=*")
+    newest = updates.groupBy("window_start", "stage", "repo_id").agg(F.max_by(F.struct("n_ok", "n_failed"), "batch_id").alias("n"))
+    return newest.groupBy("window_start", "stage").agg(
+        F.sum("n.n_ok").alias("n_ok"), F.sum("n.n_failed").alias("n_failed"), F.count(F.lit(1)).alias("n_repos")
     )
 
 

@@ -46,3 +46,19 @@ def test_restart_from_checkpoint(spark):
     got = sorted(tuple(r) for r in rollout_monitor.current_status(spark, f"{base}/out").collect())
     assert got == batch_expected(spark, root)
     shutil.rmtree(base)
+
+
+def test_files_out_of_order_over_several_batches(spark):
+    """The log, squeezed into a week, in files that hold rows of all days: one file a batch, one of them delivered twice."""
+    base = tempfile.mkdtemp(prefix="monitor-")
+    log = read_table(spark, data_root("sf0.01"), "stage_log")
+    delay = F.unix_micros("received_at") - F.unix_micros("logged_at")
+    squeezed = F.expr("unix_micros(logged_at) div 40 + 1700000000000000")
+    week = log.withColumns({"logged_at": F.timestamp_micros(squeezed), "received_at": F.timestamp_micros(squeezed + delay)})
+    for part in (3, 1, 4, 0, 2, 1):
+        rows = week.where(F.pmod(F.xxhash64("run_id", "stage_ord"), F.lit(5)) == part).coalesce(1)
+        rows.write.mode("append").parquet(os.path.join(base, "stage_log.parquet"))
+    query = rollout_monitor.start_rollout_monitor(spark, f"{base}/stage_log.parquet", f"{base}/out", f"{base}/ckpt", True, 1)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 6 and week.count() > 100
+    assert sorted(tuple(r) for r in rollout_monitor.current_status(spark, f"{base}/out").collect()) == batch_expected(spark, base)

@@ -88,15 +88,50 @@ def test_commit_after_a_stop(spark):
 
 
 def test_rewrite_after_a_stop(spark, monkeypatch):
-    from regatta.operators import rewrite as rewrite_ops
+    """A stop after each write in turn leads to the same rows as an unbroken run, and the rules run only once."""
+    from regatta.plans.published import PublishedTables
 
     root, dest = data_root("sf0.001"), os.path.join(tempfile.mkdtemp(prefix="rewrite-stop-"), "out")
-    with monkeypatch.context() as patch:
-        patch.setattr(rewrite_ops, "change_manifest", lambda changes: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
+    plain, notes = PublishedTables._note, []
+
+    def stopping(self, log, version, folders):
+        plain(self, log, version, folders)
+        notes.append(log)
+        if log == "_journal":
+            raise InterruptedError
+
+    monkeypatch.setattr(PublishedTables, "_note", stopping)
+    for _ in range(5):
+        with pytest.raises(InterruptedError):
             rewrite.run_rewrite_job(spark, root, dest)
+        assert PublishedTables(spark, dest).latest() == 0
     outputs = rewrite.run_rewrite_job(spark, root, dest)
-    assert spark.read.parquet(outputs["changes"]).count() == rewrite.apply_rewrites(spark, root).count()
+    assert notes == ["_journal"] * 5 + ["_published"]
+    monkeypatch.undo()
+    whole = rewrite.run_rewrite_job(spark, root, os.path.join(tempfile.mkdtemp(prefix="rewrite-whole-"), "out"))
+    for name in whole:
+        rows = [sorted(map(str, spark.read.parquet(o[name]).collect())) for o in (outputs, whole)]
+        assert rows[0] == rows[1], name
+
+
+def test_readers_see_both_tables_of_a_commit_or_neither(spark, monkeypatch):
+    from regatta.operators import snapshots
+    from regatta.plans import release
+    from regatta.plans.published import PublishedTables
+
+    root, dest = data_root("sf0.001"), os.path.join(tempfile.mkdtemp(prefix="commits-"), "out")
+    assert release.write_rewritten_commits(spark, root, dest) == 1
+    table = PublishedTables(spark, dest)
+    before = table.folders()
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots, "commit_messages", lambda *tables: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            release.write_rewritten_commits(spark, root, dest)
+    assert table.folders() == before and len([f for f in os.listdir(dest) if "-changes-" in f]) == 2
+    assert release.write_rewritten_commits(spark, root, dest) == 2
+    assert len([f for f in os.listdir(dest) if "-changes-" in f]) == 2
+    for name in before:
+        assert sorted(map(str, table.read(name, 1).collect())) == sorted(map(str, table.read(name).collect()))
 
 
 def test_refresh_drops_files_that_became_unreadable(spark):
