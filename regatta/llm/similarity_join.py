@@ -28,6 +28,7 @@ PERCENT = 80
 COUNTERS = 1 << 19
 LEADING = np.uint64(64 - 19)
 SEEN_SETS = 1 << 18
+FIRST_PIVOTS = 4
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -190,7 +191,7 @@ def _join_regions(members: DataFrame, sets: DataFrame, texts: DataFrame, ngram:
     inequality allows a link to a member outside the pivot's component.
     """
     order = Window.partitionBy("region").orderBy(F.desc("weight"), "id")
-    known, components, pivots, rest = None, None, 1, members.withColumn("component", F.col("id"))
+    known, components, pivots, rest = None, None, FIRST_PIVOTS, members.withColumn("component", F.col("id"))
     while True:
         chosen = rest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots)
         chosen = chosen.select(
@@ -224,7 +225,7 @@ def _join_regions(members: DataFrame, sets: DataFrame, texts: DataFrame, ngram:
         step.close()
         if rest.isEmpty():
             return links
-        pivots *= 4
+        pivots *= 8
 
 
 def _with_partners(members: DataFrame, percent: int) -> DataFrame:
@@ -239,6 +240,27 @@ def _with_partners(members: DataFrame, percent: int) -> DataFrame:
     return members.join(cells, ["region", "component"]).where((room >= F.col("other_n") * percent) & (F.col("other_room") >= F.col("n") * percent))
 
 
+def _merged_regions(members: DataFrame, percent: int) -> DataFrame:
+    """One region for all that have the same members, who keep their greatest reach; ``times`` counts what became one.
+
+    Similar sets share many of their first n-grams and would meet in as many regions.  Members that cannot be linked with any other
+    one leave before.  All of this happens where the regions are, and only what is left is dealt out again.
+    """
+    region = Window.partitionBy("region")
+    room = F.col("reach") * (100 + percent) - F.col("n") * percent  # what a partner's size may take
+    small, wide = region.orderBy("n", "id"), region.orderBy(F.desc("room"), "id")
+    members = members.withColumn("room", room).withColumns(
+        {
+            "other_n": F.when(F.row_number().over(small) == 1, F.lead("n").over(small)).otherwise(F.min("n").over(region)),
+            "other_room": F.when(F.row_number().over(wide) == 1, F.lead("room").over(wide)).otherwise(F.max("room").over(region)),
+        }
+    )
+    members = members.where((F.col("room") >= F.col("other_n") * percent) & (F.col("other_room") >= F.col("n") * percent))
+    marks = [F.bit_xor("id").over(region), F.bit_xor(F.xxhash64("id")).over(region)]
+    members = members.withColumn("same", F.xxhash64(*marks)).select(F.col("same").alias("region"), "id", "n", "reach")
+    return members.groupBy("region", "id", "n").agg(F.max("reach").alias("reach"), F.count("*").alias("times"))
+
+
 def _has_partner(percent: int) -> Column:
     """Whether a member could be linked with one of the smallest size in its region; larger ones must share even more."""
     return F.col("reach") * (100 + percent) >= (F.col("n") + F.col("smallest")) * percent
@@ -262,11 +284,12 @@ def similar_groups(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int = PER
     shared = texts.select("text").mapInArrow(_regions(ngram, percent, levels), "region bigint, id bigint, n int, reach int")
     shared = shared.withColumn("smallest", F.min("n").over(region)).where(_has_partner(percent))
     several = F.min("id").over(region) < F.max("id").over(region)
-    shared = stored(shared.withColumn("several", several).where("several").select("region", "id", "n", "reach").distinct(), "regions")
-    weights = stored(shared.groupBy("id").agg(F.count("*").alias("weight")), "weights")
+    shared = shared.withColumn("several", several).where("several").select("region", "id", "n", "reach").distinct()
+    shared = stored(_merged_regions(shared, percent), "regions")
+    weights = stored(shared.groupBy("id").agg(F.sum("times").alias("weight")), "weights")
     sets = described.join(weights, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
     sets = stored(sets, "members")
-    links = _join_regions(shared.join(weights, "id"), sets, texts, ngram, percent)
+    links = _join_regions(shared.drop("times").join(weights, "id"), sets, texts, ngram, percent)
 
     # Different texts under one doc_id belong together.
     known = described.where("n > 0").select("doc_id", "id")
