@@ -1,8 +1,8 @@
 """Exact join of texts by the Jaccard similarity of their word n-grams.
 
 Unrelated texts all have distance 1 from each other, so no pivot can tell them apart by whole sets.  First regions
-therefore come from the n-grams: put in one common order, rarest first, two similar sets share an n-gram among their
-first few, and its place in both tells how much they can still have in common.  Each shared n-gram opens a region.  Within
+therefore come from the n-grams: put in one common order, rarest first, two similar sets share n-grams among their
+first few, and their places in both tell how much they can still have in common.  Each shared n-gram opens a region.  Within
 a region the Jaccard distance works as a metric: members are compared with pivots; by the triangle inequality a member
 that is too far from a pivot can only be linked to members in a window of distances, and what remains of the region is joined
 again with new pivots until nothing is left to compare.
@@ -40,13 +40,21 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield shingles(words[a:b], size)
 
 
+def spare_places(percent: int) -> int:
+    """How many of the first n-grams that two different but similar sets share can be ignored, two at most.
+
+    Such sets have at least ``percent / (100 - percent)`` n-grams in common.
+    """
+    return min(2, -(-percent // (100 - percent)) - 1) if percent < 100 else 0
+
+
 def first_places(grams: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The n-grams of a set that come first in the common order; a similar set has one of them among its own.
+    """The n-grams of a set that come first in the common order; a similar set has one of them, and the spare ones, among its own.
 
     ``levels`` says how frequent the n-grams with the same leading bits are; equally frequent ones follow by value.
     """
-    spare = len(grams) - -(-len(grams) * percent // 100) + 1 if len(grams) else 0
-    return grams[np.argsort(levels[grams >> LEADING], kind="stable")[:spare]]
+    places = len(grams) - -(-len(grams) * percent // 100) + 1 + spare_places(percent) if len(grams) else 0
+    return grams[np.argsort(levels[grams >> LEADING], kind="stable")[:places]]
 
 
 def parity(grams: np.ndarray) -> bytes:
@@ -113,7 +121,7 @@ def _regions(size: int, percent: int, shared):
                 keys.append(first_places(grams, shared.value, percent))
                 ids.append(own)
                 sizes.append(len(grams))
-                reach.append(len(grams) - np.arange(len(keys[-1])))
+                reach.append(len(grams) - np.arange(len(keys[-1])) + spare_places(percent))
             if len(seen) > SEEN_SETS:
                 seen.clear()
             times = [len(k) for k in keys[1:]]
@@ -244,7 +252,8 @@ def _merged_regions(members: DataFrame, percent: int) -> DataFrame:
     """One region for all that have the same members, who keep their greatest reach; ``times`` counts what became one.
 
     Similar sets share many of their first n-grams and would meet in as many regions.  Members that cannot be linked with any other
-    one leave before.  All of this happens where the regions are, and only what is left is dealt out again.
+    one leave before.  Two sets that are alone in all regions they share, and share no more than the spare ones, are not similar; large
+    collections hold many such pairs.  All of this happens where the regions are, and only what is left is dealt out again.
     """
     region = Window.partitionBy("region")
     room = F.col("reach") * (100 + percent) - F.col("n") * percent  # what a partner's size may take
@@ -257,8 +266,9 @@ def _merged_regions(members: DataFrame, percent: int) -> DataFrame:
     )
     members = members.where((F.col("room") >= F.col("other_n") * percent) & (F.col("other_room") >= F.col("n") * percent))
     marks = [F.bit_xor("id").over(region), F.bit_xor(F.xxhash64("id")).over(region)]
-    members = members.withColumn("same", F.xxhash64(*marks)).select(F.col("same").alias("region"), "id", "n", "reach")
-    return members.groupBy("region", "id", "n").agg(F.max("reach").alias("reach"), F.count("*").alias("times"))
+    members = members.withColumns({"same": F.xxhash64(*marks), "held": F.count("*").over(region)})
+    merged = members.groupBy(F.col("same").alias("region"), "id", "n", "held").agg(F.max("reach").alias("reach"), F.count("*").alias("times"))
+    return merged.where((F.col("held") > 2) | (F.col("held") == 2) & (F.col("times") > spare_places(percent))).drop("held")
 
 
 def _has_partner(percent: int) -> Column:
@@ -286,10 +296,9 @@ def similar_groups(docs: DataFrame, ngram: int = NGRAM_WORDS, percent: int = PER
     several = F.min("id").over(region) < F.max("id").over(region)
     shared = shared.withColumn("several", several).where("several").select("region", "id", "n", "reach").distinct()
     shared = stored(_merged_regions(shared, percent), "regions")
-    weights = stored(shared.groupBy("id").agg(F.sum("times").alias("weight")), "weights")
-    sets = described.join(weights, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
+    sets = described.join(shared, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
     sets = stored(sets, "members")
-    links = _join_regions(shared.drop("times").join(weights, "id"), sets, texts, ngram, percent)
+    links = _join_regions(shared.withColumn("weight", F.sum("times").over(Window.partitionBy("id"))).drop("times"), sets, texts, ngram, percent)
 
     # Different texts under one doc_id belong together.
     known = described.where("n > 0").select("doc_id", "id")
