@@ -30,7 +30,8 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW = frozenset("script style noscript template textarea iframe svg math object title select button canvas audio video".split())
+#: Elements without markup inside, which end at their closing tag or else with the page.
+_RAW = frozenset("script style noscript template textarea iframe title".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub"
     " sup time tt u var wbr img".split()
@@ -39,8 +40,10 @@ _INLINE = frozenset(
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
 }
+#: Also ended by any block that follows, as their closing tags are often missing.
+_CONTROLS = frozenset(["button", "select"])
 _KEEP_OPEN = frozenset("ul ol dl table div section article main body html".split())
-_DROPPED_TAGS = frozenset("nav footer aside form dialog menu head".split())
+_DROPPED_TAGS = _CONTROLS | frozenset("nav footer aside form dialog menu head svg object canvas audio video".split())
 _DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 _DROPPED_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored sponsors promo promotion promotions banner banners nav navbar"
@@ -49,6 +52,7 @@ _DROPPED_WORDS = frozenset(
     " subscription signup popup modal overlay paywall share sharing social related recommended login search pagination"
     " pager skip copyright legal disclaimer".split()
 )
+_COMMENT_WORDS = frozenset("comment comments commentlist respond replies disqus discussion".split())
 #: Parts that leave a furniture word in a class or id name its meaning: "site-footer", "share-buttons", but not "no-sidebar".
 _NEUTRAL_WORDS = frozenset(
     "site page global main primary secondary top bottom left right sticky mobile desktop js google wp block area bar body box button"
@@ -65,11 +69,12 @@ _NEVER_SITE = _MAIN_TAGS | _HEADINGS | frozenset(["html", "body", "p", "blockquo
 class _Node:
     """An open element.  All but ``tag``, ``path`` and ``spared`` include what its ancestors say."""
 
-    __slots__ = ("branches", "drop", "main", "named", "path", "spared", "tag")
+    __slots__ = ("branches", "comments", "drop", "main", "named", "path", "spared", "tag")
 
     def __init__(self, tag: str, path: int, drop: bool = False, named: bool = False, parent: _Node | None = None):
         self.tag, self.path, self.spared = tag, path, False
         self.drop, self.main, self.named, self.branches = (parent.drop, parent.main, parent.named, parent.branches) if parent else (False, False, (), ())
+        self.comments = bool(parent and parent.comments)
         # What an article or main element holds is never site furniture.
         if parent and not self.main and tag not in _NEVER_SITE:
             self.branches += (path,)
@@ -110,7 +115,7 @@ def blocks(html: str) -> tuple[list[tuple[int, str, bool, bool, tuple]], dict[in
     """Text blocks in page order as (path, text, dropped, in a main element, paths of branches outside articles), and each node's child styles.
 
     Names never drop an element that holds a main or h1 element, nor one that holds an article, unless the page has an
-    article elsewhere: comments and teasers are often marked as articles too.
+    article elsewhere: teasers are often marked as articles too.  Comments marked as articles spare nothing.
     """
     stack, pending, out, layout, articles = [_Node("", 0)], [], [], {}, []
     at, size = 0, len(html)
@@ -151,6 +156,8 @@ def blocks(html: str) -> tuple[list[tuple[int, str, bool, bool, tuple]], dict[in
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else size
             continue
+        if tag in ("svg", "math") and attributes.endswith("/"):
+            continue
         if tag in _INLINE:
             if attributes and any(_style(tag, attributes)[1:]):
                 flush()
@@ -158,7 +165,7 @@ def blocks(html: str) -> tuple[list[tuple[int, str, bool, bool, tuple]], dict[in
                 continue
         else:
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == "p" or stack[i].tag in _ENDS.get(tag, ()):
+                if stack[i].tag == "p" or stack[i].tag in _CONTROLS or stack[i].tag in _ENDS.get(tag, ()):
                     del stack[i:]
                     break
                 if stack[i].tag in _KEEP_OPEN:
@@ -169,7 +176,8 @@ def blocks(html: str) -> tuple[list[tuple[int, str, bool, bool, tuple]], dict[in
         layout.setdefault(parent.path, []).append(label)
         node = _Node(tag, path, drop or tag == "header" and not parent.main, named, parent)
         stack.append(node)
-        if tag == "article" and not node.drop:
+        node.comments |= named and any(not _COMMENT_WORDS.isdisjoint(re.split("[^a-z]+", name)) for name in label.split(".", 1)[-1].split())
+        if tag == "article" and not node.drop and not node.comments:
             articles.append(node.named)
         elif tag in ("main", "h1") and not node.drop:
             for holder in node.named:
