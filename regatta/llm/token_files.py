@@ -37,12 +37,13 @@ class WordEncoder:
     This gives the ids of the whole text for tokenizers that drop white space; for others, texts are encoded whole.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer: tuple[str, bool]):
+        tokenizer_json, plain = tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
         self.known: dict[bytes, bytes] = {}
         self.mark = self._encode(_MARK)
         probe = [b"it's", b"A1-b", b"\xc3\x89t\xc3\xa9,", b"x"]
@@ -135,17 +136,18 @@ _SCHEMA = pa.schema(
 )
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, plain: bool = False) -> None:
     """Encode ``text`` of all documents in ascending order of ``doc_id`` and write them to a new ``folder``.
 
     Each document ends with ``end_id``, which is all that a null or empty text leaves.  Repeated rows are written
-    repeatedly.
+    repeatedly.  Special tokens that a text spells out become their ids, as the tokenizers library does it; with ``plain`` they are
+    encoded like other text, so that no document can end itself early.
     """
     spark = docs.sparkSession
     ship_library(spark)
     bound_arrow_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast((file.read(), plain))
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).repartitionByRange("doc_id")
     ordered.sortWithinPartitions("doc_id").mapInArrow(_writer(shared, end_id), SEGMENTS).write.parquet(folder)
 

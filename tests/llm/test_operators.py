@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import without_benchmarks, without_near_duplicates
+from corpus_pipeline import known_language, mixed_by_weight, without_benchmarks, without_near_duplicates
 from regatta.llm import url_lists
 from regatta.llm.decontamination import find_benchmark_passages
 from regatta.llm.language import identify_languages, training_sample
@@ -86,6 +87,29 @@ def test_token_files_equal_the_tokenizer(spark, docs):
             start += len(ids)
 
 
+def test_spelled_out_special_tokens(spark):
+    """A made-up text that spells out an end marker: one id as in the library, or plain text if asked for."""
+    from tokenizers import Tokenizer
+
+    file, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "before <|endoftext|> after<|endoftext|>"
+    frame, tokenizer = spark.createDataFrame([(1, text)], "doc_id long, text string"), Tokenizer.from_file(file)
+    for plain in (False, True):
+        folder = work_dir(spark, "test-tokens")
+        write_token_files(frame, file, folder, 2, plain)
+        tokenizer.encode_special_tokens = plain
+        assert read_token_files(spark, folder).first().ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_pipeline_stages_keep_unlabelled_documents_and_other_columns(spark, docs):
+    assert known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == docs.count()
+    rows = [(i, f"some words of text number {i} " * 5, "a", "en", "h", "s", "p", "c") for i in range(40)]
+    table = spark.createDataFrame(rows, DOCS)
+    for stage in (known_language, mixed_by_weight):
+        found = stage(spark, table, "")
+        assert found.columns == table.columns
+        assert {(r.hits, r["size"], r.spans, r.score) for r in found.collect()} == {("h", "s", "p", "c")}
+
+
 def test_columns_pass_through_and_empty_tables_stay_empty(spark, docs):
     benchmark = spark.createDataFrame([(1, None), (2, "one"), (2, "one"), (None, "two")], "item_id long, text string")
     found = find_benchmark_passages(docs, benchmark)
