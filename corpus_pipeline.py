@@ -21,10 +21,23 @@ PASSAGE_WORDS = 8
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """``text`` and the ``needed`` columns, with all others in one, where operators that add columns cannot replace them."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc"), *needed, "text")
+
+
+def _unpacked(found: DataFrame, columns: list[str], **changed: str) -> DataFrame:
+    """The columns of the documents again, of which ``text`` and the ``changed`` ones come from the operator."""
+    changed = {"text": "text"} | changed
+    return found.select(*[F.col(changed[c] if c in changed else f"_doc.`{c}`").alias(c) for c in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; ``lang`` becomes the language found."""
-    found = identify_languages(docs.select("*"), docs.select("lang", "text")).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Documents whose language can be told; ``lang`` becomes the language found.  Without any ``lang`` to learn from, all stay."""
+    if docs.where("lang is not null").isEmpty():
+        return docs
+    found = identify_languages(_packed(docs), docs.select("lang", "text")).where(F.col("lang_pred") != UNDETERMINED)
+    return _unpacked(found, docs.columns, lang="lang_pred")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +61,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Documents that hold no passage of a benchmark: ten words in a row, or a whole item of at least ``PASSAGE_WORDS``."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
     n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
-    return find_benchmark_passages(docs, benchmark.where(n_words >= PASSAGE_WORDS)).where(F.size("hits") == 0).select(docs.columns)
+    found = find_benchmark_passages(_packed(docs, "doc_id"), benchmark.where(n_words >= PASSAGE_WORDS))
+    return _unpacked(found.where(F.size("hits") == 0), docs.columns)
 
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sources in their target shares: documents repeated or cut where their source needs more or less."""
-    return mixed_documents(docs, MIX_BLOCK_WORDS)
+    return _unpacked(mixed_documents(_packed(docs, "doc_id", "source"), MIX_BLOCK_WORDS), docs.columns)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
