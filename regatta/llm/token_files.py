@@ -22,8 +22,8 @@ from regatta.session import bound_arrow_batches, ship_library
 
 BLOCK_TOKENS = 2048
 MIN_BLOCK_TOKENS = 256
-SEGMENT_BLOCKS = 2048
-KNOWN_WORDS = 400_000
+SEGMENT_BLOCKS = 1024
+KNOWN_WORDS = 200_000
 _MARK = b"\x01"
 SEGMENTS = (
     "part int, segment int, doc_ids array<bigint>, doc_tokens array<bigint>, n_tokens bigint, block_tokens int,"
