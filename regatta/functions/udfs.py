@@ -107,6 +107,27 @@ def convergence_engine(limit: int):
     return passes
 
 
+def drift_engine():
+    """UDF ``(text, rules) -> struct<first, second, refired>``: per rule, its counts in two passes and whether the second changes text."""
+    schema = T.StructType(
+        [
+            T.StructField("first", T.ArrayType(T.LongType())),
+            T.StructField("second", T.ArrayType(T.LongType())),
+            T.StructField("refired", T.ArrayType(T.BooleanType())),
+        ]
+    )
+
+    @F.pandas_udf(schema)
+    def passes(text: pd.Series, rule_text: pd.Series) -> pd.DataFrame:
+        rows = [
+            (None, None, None) if value is None or found is None else pyregex.second_pass(compiled(found), value)
+            for value, found in zip(text, rule_text)
+        ]
+        return pd.DataFrame(rows, columns=["first", "second", "refired"])
+
+    return passes.asNondeterministic()
+
+
 def pattern_finder(pattern: str):
     """UDF ``text -> struct<match_count, first_offset>`` for one pattern, compiled once per worker.
 

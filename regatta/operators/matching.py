@@ -13,9 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regatta.functions import linediff
+from regatta.functions import linediff, pyregex
 from regatta.functions.text import in_hidden_dir, top_dir
-from regatta.functions.udfs import compiled, rule_engine
+from regatta.functions.udfs import compiled, drift_engine, rule_engine
 
 FILE_IN_CONFIG = ["config_id", "repo_id", "path"]
 
@@ -71,6 +71,74 @@ def matched_lines(files: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
+def replaced_texts(files: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per rule, every distinct text it matches in the files' original ``text`` and what its template makes of it.
+
+    A task sends one row per file and distinct text.  Counts are first added up per repository, so that a text found
+    everywhere, such as the empty one, reaches its last task as one row per repository.
+    """
+    columns = [*FILE_IN_CONFIG, "step", "matched_text", "new_text", "n"]
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, size = [], 0
+        for pdf in batches:
+            for config_id, repo_id, path, text, rules in pdf.itertuples(index=False):
+                for step, rule in enumerate(compiled(rules)):
+                    for matched, new, n in pyregex.replaced_texts(rule, text):
+                        rows.append((config_id, repo_id, path, step, matched, new, n))
+                        size += len(matched) + len(new or "") + 100
+                        if size >= LINE_BATCH:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows, size = [], 0
+        yield pd.DataFrame(rows, columns=columns)
+
+    schema = "config_id bigint, repo_id bigint, path string, step int, matched_text string, new_text string, n bigint"
+    found = files.where(F.col("rules").isNotNull()).select(*FILE_IN_CONFIG, "text", "rules").mapInPandas(find, schema)
+    texts = ["config_id", "step", "matched_text", "new_text"]
+    per_repo = found.dropDuplicates([*texts, "repo_id", "path"]).groupBy(*texts, "repo_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
+    totals = per_repo.groupBy(*texts).agg(
+        F.sum("n").alias("n_matches"), F.sum("files").alias("n_files"), F.count(F.lit(1)).alias("n_repos")
+    )
+    return totals.join(steps.select("config_id", "step", "rule_id"), ["config_id", "step"]).select(
+        "config_id", "rule_id", "matched_text", "new_text", "n_matches", "n_files", "n_repos"
+    )
+
+
+def rule_drift(files: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per manifest and rule: matches in a first and in a second pass, and files whose text the rule changes again in the second."""
+    passes = files.withColumn("_p", drift_engine()("text", "rules")).select(
+        *FILE_IN_CONFIG, F.arrays_zip(F.col("_p.first").alias("a"), F.col("_p.second").alias("b"), F.col("_p.refired").alias("f")).alias("z")
+    )
+    per_rule = passes.dropDuplicates(FILE_IN_CONFIG).select("config_id", F.posexplode("z").alias("step", "z"))
+    totals = per_rule.groupBy("config_id", "step").agg(
+        F.sum("z.a").alias("first_count"), F.sum("z.b").alias("second_count"), F.count_if("z.f").alias("files_refiring")
+    )
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("first_count", "second_count", "files_refiring")}
+    return steps.select("config_id", "step", "rule_id").join(totals, ["config_id", "step"], "left").withColumns(counts).select(
+        "config_id", "rule_id", "first_count", "second_count", (F.col("first_count") != F.col("second_count")).alias("counts_differ"), "files_refiring"
+    )
+
+
+def unlisted_repositories(repo_ids: DataFrame, manifests: DataFrame, listed: DataFrame) -> DataFrame:
+    """(repo_id, config_id, rule_set_id) of every repository with each of the ``manifests`` that does not list it."""
+    every = manifests.agg(F.collect_list(F.struct("config_id", "rule_set_id")).alias("m")).scalar()
+    pairs = repo_ids.select("repo_id", F.explode(every).alias("m")).select("repo_id", "m.config_id", "m.rule_set_id")
+    return pairs.join(listed.select("repo_id", "config_id"), ["repo_id", "config_id"], "left_anti")
+
+
+def missed_repositories(evaluated: DataFrame, pairs: DataFrame, steps: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rules of a manifest that match in repositories it does not list, and which manifest lists those.
+
+    ``evaluated`` has the counts of each file for each rule set; manifests that share a set share them.
+    """
+    file = ["repo_id", "path", "rule_set_id"]
+    counts = evaluated.select(*file, F.posexplode("_eval.counts").alias("step", "n")).where("n > 0").dropDuplicates([*file, "step"])
+    sums = counts.groupBy("repo_id", "rule_set_id", "step").agg(F.sum("n").alias("match_count"), F.count(F.lit(1)).alias("n_files"))
+    owner = listed.groupBy("repo_id").agg(F.min("config_id").alias("listed_in"))
+    found = sums.join(pairs, ["repo_id", "rule_set_id"]).join(steps.select("config_id", "step", "rule_id"), ["config_id", "step"])
+    return found.join(owner, "repo_id", "left").select("config_id", "repo_id", "rule_id", "match_count", "n_files", "listed_in")
+
+
 def _repo_rule_pairs(scope: DataFrame, steps: DataFrame) -> DataFrame:
     """Every accepted repository of a manifest with every rule of its set."""
     rules = steps.select("config_id", "rule_id", "rule_ord", "step", "pattern")

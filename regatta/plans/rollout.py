@@ -10,6 +10,7 @@ from regatta.operators import stages as stage_ops
 from regatta.plans.versioned import VersionedTable
 from regatta.plans.workspace import Workspace
 from regatta.session import work_dir
+from regatta.sources import manifests
 
 
 def _layers(ws: Workspace) -> DataFrame:
@@ -253,3 +254,31 @@ def rollout_overview(spark: SparkSession, root: str) -> DataFrame:
             F.coalesce("needs_restart", F.lit(False)).alias("needs_restart"),
         )
     )
+
+
+def rollout_preflight(spark: SparkSession, root: str) -> DataFrame:
+    """What would stop each listed repository at any stage of a prod run, found before the run starts."""
+    ws = Workspace(spark, root)
+    refs = ws.table("branch_refs")
+    defaults = branches.default_branches(refs)
+    # As if every repository needed a request.
+    wanted = ws.scope.select("config_id", "repo_id", F.col("has_pull_request").alias("needs_request"))
+    outbox = requests.pull_request_outbox(wanted, ws.scope, defaults)
+    return plan_ops.rollout_preflight(ws.catalog, ws.configs, branches.branch_start_points(ws.scope, refs, defaults), outbox)
+
+
+def write_follow_up_manifests(spark: SparkSession, root: str, folder: str) -> int:
+    """Write a manifest file for each manifest with repositories that still need work, listing only those; return their number."""
+    ws = Workspace(spark, root)
+    left = _plan(ws).where("needs_commit or needs_push or needs_request").select("config_id", "repo_id").checkpoint()
+    repositories = ws.table("repositories").join(left, ["config_id", "repo_id"], "left_semi")
+    configs = ws.table("run_configs").join(left, "config_id", "left_semi")
+    return manifests.write_manifests(configs, repositories, ws.table("rewrite_rules"), folder)
+
+
+def follow_up_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """The repositories that the next run has to touch, read back from the manifest files written for it."""
+    folder = work_dir(spark, "follow-up-manifests")
+    write_follow_up_manifests(spark, root, folder)
+    listed = manifests.read_manifest_files(spark, folder)["repositories"]
+    return listed.select("file_name", "pos", "name", "source", "type", "provider_type")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regatta.functions.text import in_hidden_dir
 from regatta.operators import catalog as catalog_ops
 from regatta.operators import configs as config_ops
 from regatta.operators import files as file_ops
@@ -167,3 +168,27 @@ def approx_rule_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct files and repositories per rule."""
     ws = Workspace(spark, root)
     return matching.approx_rule_reach(ws.evaluated(("hits",)), ws.steps)
+
+
+def replaced_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct text that a rule matches and what it becomes, to notice a pattern that catches too much."""
+    ws = Workspace(spark, root)
+    return matching.replaced_texts(ws.with_rules(ws.scoped()), ws.steps)
+
+
+def config_rule_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Matches of every rule in a first and a second pass, to notice templates that hold their own pattern."""
+    ws = Workspace(spark, root)
+    return matching.rule_drift(ws.with_rules(ws.scoped()), ws.steps)
+
+
+def missed_repositories(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories that a manifest does not list although its rules match in them."""
+    ws = Workspace(spark, root)
+    listed = ws.table("repositories")
+    manifests = ws.configs.where("accepted").select("config_id", "rule_set_id")
+    pairs = matching.unlisted_repositories(ws.table("source_files").select("repo_id").distinct(), manifests, listed).checkpoint()
+    files = ws.files.where(~in_hidden_dir(F.col("path"))).select("repo_id", "path", "text")
+    searched = files.join(ws.small(pairs.select("repo_id", "rule_set_id").distinct()), "repo_id")
+    evaluated = matching.evaluate(ws.with_rules(searched), ("counts",))
+    return matching.missed_repositories(evaluated, pairs, ws.steps, listed)
