@@ -2,9 +2,10 @@
 
 Ids are cut into blocks that are coded side by side, one numpy lane a block.  Each block starts from the same model, so
 any block can be read alone.  For every id, two tables tell what followed the last two ids and the last id when they were last
-seen.  One adaptive symbol says that the order-2 or the order-1 prediction holds, or gives the high part of the id; another
-gives the low part.  Whether the two predictions agree selects the odds of the first symbol.  The order-0 odds are
-estimated anew whenever the block has grown fourfold.
+seen.  The order-2 prediction, the order-1 prediction and the order-0 odds of the high part of the id share one scale, each with
+a weight that is learned; where both predictions name the same id, their weights add up.  Whether each context was right
+the last time selects the weights.  Another symbol gives the low part of an id that no prediction names.  Weights and
+odds are estimated anew whenever the block has grown fourfold.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ MAX_ID = 253 * 256
 BITS = 12  # odds of one symbol sum to 2 ** BITS
 TOTAL = 1 << BITS
 CONTEXTS = 1 << 10
+ROWS = 5
 FIRST_ESTIMATE = 64
 UNIT = np.uint64(28)  # bits of code written at a time; the coder's range stays above 2 ** 28 and below 2 ** 56
 _LOWEST, _WHOLE = np.uint64(1 << 28), np.uint64((1 << 56) - 1)
@@ -24,14 +26,16 @@ _DOUBLE = np.uint64(2 * BITS)
 
 
 class _Model:
-    """Predictions and odds of all lanes.  Row 3 i + 2 of the odds is for the low part of ids in lane i."""
+    """Predictions and odds of all lanes.  Lane i has four rows of odds for the first symbol and, as row 5 i + 4, one for the low part."""
 
     def __init__(self, lanes: int, decoding: bool):
         self.context = np.arange(lanes) * CONTEXTS
-        self.odds = np.arange(lanes) * 3
+        self.odds = np.arange(lanes) * ROWS
+        self.low = self.odds + ROWS - 1
         self.seen = [np.zeros(lanes * CONTEXTS, np.int32) for _ in range(2)]
+        self.right = [np.zeros(lanes * CONTEXTS, np.int8) for _ in range(2)]
         self.last, self.pair = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.counts = np.zeros(3 * lanes * 256, np.int64)
+        self.counts = np.zeros(ROWS * lanes * 256, np.int64)
         self.log: list[np.ndarray] = []
         self.decoding, self.steps = decoding, 0
         self._estimate()
@@ -50,19 +54,26 @@ class _Model:
         self.start = self.start.ravel()
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What the last two ids and the last id predict, and the row of odds for the first symbol."""
+        """What the last two ids and the last id predict, and the row of weights that their records select."""
         self.at = self.context + self.pair, self.context + (self.last & (CONTEXTS - 1))
         two, one = self.seen[0].take(self.at[0]), self.seen[1].take(self.at[1])
-        return two, one, self.odds + (two == one)
+        self.guess = two, one
+        return two, one, self.odds + 2 * self.right[0].take(self.at[0]) + self.right[1].take(self.at[1])
 
-    def interval(self, row: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of a symbol's share of the odds in a row."""
-        self.log.append(row * 256 + symbol)
+    def interval(self, row: np.ndarray, symbol: np.ndarray, both: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of a symbol's share of the odds in a row, together with the next symbol's where ``both`` holds."""
         at = row * 257 + symbol
+        self.log.append(at - row)
+        end = at + 1
+        if both is not None:
+            self.log.append((end - row)[both])
+            end += both
         start = self.start.take(at)
-        return start, self.start.take(at + 1) - start
+        return start, self.start.take(end) - start
 
     def learn(self, ids: np.ndarray) -> None:
+        self.right[0][self.at[0]] = self.guess[0] == ids
+        self.right[1][self.at[1]] = self.guess[1] == ids
         self.seen[0][self.at[0]] = ids
         self.seen[1][self.at[1]] = ids
         self.pair = ((self.last << 5) ^ ids) & (CONTEXTS - 1)
@@ -89,8 +100,8 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     for step, column in enumerate(np.ascontiguousarray(ids.T, np.int64)):
         two, one, row = model.predict()
         symbol = np.where(column == two, 0, np.where(column == one, 1, (column >> 8) + 2))
-        low = model.interval(model.odds + 2, column & 255)
-        start, size = _joint(model.interval(row, symbol), low, symbol < 2)
+        low = model.interval(model.low, column & 255)
+        start, size = _joint(model.interval(row, symbol, (symbol == 0) & (two == one)), low, symbol < 2)
         width >>= _DOUBLE
         base += width * start
         width *= size
@@ -137,13 +148,14 @@ def decode_blocks(blocks: list[bytes], steps: int) -> np.ndarray:
         width >>= _DOUBLE
         value = np.minimum(code // width, np.uint64(TOTAL * TOTAL - 1)).astype(np.int64)
         symbol = model.symbols.take(row * TOTAL + (value >> BITS)).astype(np.int64)
-        first = model.interval(row, symbol)
         hit = symbol < 2
+        both = hit & (two == one)
+        symbol[both] = 0
+        first = model.interval(row, symbol, both)
         rest = np.where(hit, 0, (value - first[0] * TOTAL) // first[1])
-        part = model.symbols.take((model.odds + 2) * TOTAL + rest).astype(np.int64)
+        part = model.symbols.take(model.low * TOTAL + rest).astype(np.int64)
         ids = np.where(hit, np.where(symbol == 0, two, one), ((symbol - 2) << 8) + part)
-        model_row = model.odds + 2
-        start, size = _joint(first, model.interval(model_row, ids & 255), hit)
+        start, size = _joint(first, model.interval(model.low, ids & 255), hit)
         code -= width * start
         width *= size
         full = width < _LOWEST

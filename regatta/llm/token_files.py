@@ -2,7 +2,7 @@
 
 A token file is a Parquet table whose rows are segments: a run of whole documents in the order of their ids, with the
 length of each in tokens, and the ids of all of them in equally long blocks of the range coder, each with the CRC-32 of
-its ids.  Every segment can be read alone.
+its ids.  Ids above the coder's range are written as two layers of smaller numbers.  Every segment can be read alone.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regatta.llm.range_coder import checksum, decode_blocks, encode_blocks
+from regatta.llm.range_coder import MAX_ID, checksum, decode_blocks, encode_blocks
 from regatta.llm.sharing import built_once
 from regatta.session import bound_arrow_batches, ship_library
 
@@ -77,18 +77,26 @@ class WordEncoder:
 
 
 def pack_segment(ids: np.ndarray) -> tuple[int, list[int], list[bytes]]:
-    """Block length, checksums and code of the blocks of a segment; the last block is filled up with zeros."""
+    """Block length, checksums and code of the blocks of a segment; the last block is filled up with zeros.
+
+    Where ids exceed the coder's range, a second code for every block follows, with the ids divided by the range.
+    """
     size = int(np.clip(-(-len(ids) // SEGMENT_BLOCKS), MIN_BLOCK_TOKENS, BLOCK_TOKENS))
     blocks = np.zeros((-(-len(ids) // size), size), np.uint32)
     blocks.ravel()[: len(ids)] = ids
-    coded = [code for i in range(0, len(blocks), SEGMENT_BLOCKS) for code in encode_blocks(blocks[i : i + SEGMENT_BLOCKS])]
+    layers = [blocks] if blocks.max(initial=0) < MAX_ID else [blocks % MAX_ID, blocks // MAX_ID]
+    coded = [code for layer in layers for i in range(0, len(layer), SEGMENT_BLOCKS) for code in encode_blocks(layer[i : i + SEGMENT_BLOCKS])]
     return size, [checksum(block) for block in blocks], coded
 
 
 def unpack_segment(size: int, checksums: list[int], blocks: list[bytes]) -> np.ndarray:
     """The ids of a segment, checked block by block."""
-    parts = [decode_blocks(blocks[i : i + SEGMENT_BLOCKS], size) for i in range(0, len(blocks), SEGMENT_BLOCKS)]
-    ids = np.concatenate(parts).astype(np.uint32)
+    n = len(checksums)
+    ids = np.zeros((n, size), np.uint32)
+    for layer in range(len(blocks) // n):
+        for i in range(0, n, SEGMENT_BLOCKS):
+            end = min(n, i + SEGMENT_BLOCKS)
+            ids[i:end] += decode_blocks(blocks[layer * n + i : layer * n + end], size) * np.uint32(MAX_ID**layer)
     wrong = [i for i, (block, known) in enumerate(zip(ids, checksums, strict=True)) if checksum(block) != known]
     if wrong:
         raise ValueError(f"token file is damaged: checksum of block {wrong[0]} differs")
