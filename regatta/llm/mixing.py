@@ -134,29 +134,43 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1)
     return placed.withColumn("taken", taken).drop("_key", "_bucket", "_before", "_start")
 
 
-def cut_text(text: str | None, pieces: list[dict]) -> list[str]:
-    """The text of each pass in which the document takes part; neighbouring blocks stay joined as in the original."""
+def cut_text(text: str | None, pieces: list[dict]) -> list[dict]:
+    """The text of each pass in which the document takes part, with the shard and slot of its first block.
+
+    Neighbouring blocks stay joined as in the original.
+    """
     if not pieces:
         return []
     words = [m.span() for m in re.finditer(WORD, text)]
-    passes: dict[int, list[list[int]]] = {}
+    passes: dict[int, tuple[dict, list[list[int]]]] = {}
     for p in pieces:
-        runs = passes.setdefault(p["pass"], [])
+        runs = passes.setdefault(p["pass"], (p, []))[1]
         if runs and runs[-1][1] == p["first"]:
             runs[-1][1] += p["words"]
         else:
             runs.append([p["first"], p["first"] + p["words"]])
     whole = [[0, len(words)]]
-    return [text if runs == whole else "\n".join(text[words[a][0] : words[b - 1][1]] for a, b in runs) for runs in passes.values()]
+    return [
+        {"shard": p["shard"], "slot": p["slot"], "text": text if runs == whole else "\n".join(text[words[a][0] : words[b - 1][1]] for a, b in runs)}
+        for p, runs in passes.values()
+    ]
 
 
 def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
-    """The mix itself: one row per document and pass, with the columns of ``docs`` and the text that the pass takes."""
+    """The mix itself: one row per document and pass, with the columns of ``docs`` and the text that the pass takes.
+
+    Rows lie in the order of training: shard after shard, and within a shard the slots of all sources in pseudorandom order.  A
+    text lies where its first block does.
+    """
+    kind = pa.list_(pa.struct([("shard", pa.int64()), ("slot", pa.int64()), ("text", pa.string())]))
 
     def cut(texts: pa.Array, pieces: pa.Array) -> pa.Array:
-        return pa.array([cut_text(*x) for x in zip(texts.to_pylist(), pieces.to_pylist(), strict=True)], pa.list_(pa.string()))
+        return pa.array([cut_text(*x) for x in zip(texts.to_pylist(), pieces.to_pylist(), strict=True)], kind)
 
-    mixed = mix_sources(docs, block_words, seed).withColumn("text", F.explode(F.arrow_udf(cut, "array<string>")("text", "pieces")))
+    find = F.arrow_udf(cut, "array<struct<shard:bigint,slot:bigint,text:string>>")
+    mixed = mix_sources(docs, block_words, seed).withColumn("_cut", F.explode(find("text", "pieces"))).withColumn("text", F.col("_cut.text"))
+    mixed = mixed.withColumn("_place", F.xxhash64("_cut.slot", F.coalesce("source", F.lit("")), F.lit(seed)))
+    mixed = mixed.repartition("_cut.shard").sortWithinPartitions("_cut.shard", "_place")
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(docs.columns)

@@ -144,20 +144,23 @@ _SCHEMA = pa.schema(
 )
 
 
-def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, plain: bool = False) -> None:
+def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, plain: bool = False, by_id: bool = True) -> None:
     """Encode ``text`` of all documents in ascending order of ``doc_id`` and write them to a new ``folder``.
 
     Each document ends with ``end_id``, which is all that a null or empty text leaves.  Repeated rows are written
     repeatedly.  Special tokens that a text spells out become their ids, as the tokenizers library does it; with ``plain`` they are
-    encoded like other text, so that no document can end itself early.
+    encoded like other text, so that no document can end itself early.  Without ``by_id``, documents keep the order in which they
+    are stored, as a mix needs it.
     """
     spark = docs.sparkSession
     ship_library(spark)
     bound_arrow_batches(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast((file.read(), plain))
-    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).repartitionByRange("doc_id")
-    ordered.sortWithinPartitions("doc_id").mapInArrow(_writer(shared, end_id), SEGMENTS).write.parquet(folder)
+    ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    if by_id:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(_writer(shared, end_id), SEGMENTS).write.parquet(folder)
 
 
 def _reader(with_ids: bool):

@@ -7,18 +7,16 @@ pairs whose bound reaches the k-th best score so far are computed in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regatta.llm.storage import stored
 from regatta.session import ship_library
 
 SCALE = 256
-QUERY_BLOCK_VALUES = 1 << 20
+CELL_VALUES = 1 << 20
+LEAST_PARTS = 32
 RESOLUTIONS = (4, 16)
 RESULT = "query_id bigint, vec_id bigint, score bigint"
 
@@ -65,27 +63,25 @@ def search_batch(queries, query_ids, ids, vectors, best, k) -> np.ndarray:
     return best
 
 
-def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lengths of the vectors of a list column and their values end to end."""
-    return vectors.value_lengths().to_numpy(zero_copy_only=False), vectors.flatten().to_numpy(zero_copy_only=False)
-
-
-def _search(shared, k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = shared.value
-        best = {n: np.zeros((0, 3), np.int64) for n in blocks}
-        for batch in batches:
-            lengths, values = _matrix(batch.column(1))
-            ids, starts = batch.column(0).to_numpy(zero_copy_only=False), np.cumsum(lengths) - lengths
-            for n, (query_ids, queries) in blocks.items():
-                for part in np.array_split(np.flatnonzero(lengths == n), 1 + len(ids) // 512):
-                    if len(part):
-                        vectors = values[starts[part][:, None] + np.arange(n)]
-                        best[n] = search_batch(queries, query_ids, ids[part], vectors, best[n], k)
-        for n, (query_ids, _) in blocks.items():
-            rows = best[n]
-            columns = [pa.array(query_ids[rows[:, 0]]), pa.array(rows[:, 1]), pa.array(rows[:, 2])]
-            yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of equally long vectors, and the vectors as a matrix."""
+    ids = rows.column("vec_id").to_numpy()
+    values = np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in rows.column("vector").chunks])
+    return ids, values.reshape(len(ids), -1)
+
+
+def _search(k: int):
+    def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+        """The k best candidates of one part of the vectors for each query of one block."""
+        query_ids, best = np.zeros(0, np.int64), np.zeros((0, 3), np.int64)
+        if queries.num_rows and vectors.num_rows:
+            (query_ids, wanted), (ids, values) = _matrix(queries), _matrix(vectors)
+            # Long vectors tend to score high; with them first, the bounds rule out more of the others.
+            order = np.argsort(-np.einsum("ij,ij->i", values, values), kind="stable")
+            for part in np.array_split(order, 1 + len(ids) // 512):
+                best = search_batch(wanted, query_ids, ids[part], values[part], best, k)
+        columns = [pa.array(query_ids[best[:, 0]]), pa.array(best[:, 1]), pa.array(best[:, 2])]
+        return pa.Table.from_arrays(columns, names=["query_id", "vec_id", "score"])
 
     return search
 
@@ -102,26 +98,24 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
     """The ``k`` vectors of highest inner product for each query: query_id, rank (from 1), vec_id, score.
 
     Both inputs hold ``vec_id`` and a whole-number ``vector``.  A query never matches rows of its own id and only
-    vectors as long as itself.  Ties go to the smaller id; with fewer candidates all are returned.  Queries are shared with
-    the workers in blocks of at most about ``QUERY_BLOCK_VALUES`` numbers, and each task keeps k rows a query.
+    vectors as long as itself.  Ties go to the smaller id; with fewer candidates all are returned.  Queries are dealt into blocks and
+    vectors into parts by hash, both of about ``CELL_VALUES`` numbers, and every block meets every part in a task of its
+    own, which leaves k rows a query.
     """
-    spark = vectors.sparkSession
-    ship_library(spark)
-    queries = stored(queries.select("vec_id", "vector"), "vector-queries")
-    values = queries.agg(F.sum(F.size("vector"))).first()[0] or 0
-    blocks = 1 + values // QUERY_BLOCK_VALUES
-    found = None
-    for i in range(blocks):
-        by_length: dict[int, list] = {}
-        for row in queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).toLocalIterator():
-            by_length.setdefault(len(row.vector), []).append((row.vec_id, row.vector))
-        block = {
-            n: (np.array([q for q, _ in rows], np.int64), np.array([v for _, v in rows], np.int64).reshape(-1, n))
-            for n, rows in by_length.items()
-            if n
-        }
-        part = vectors.select("vec_id", "vector").mapInArrow(_search(spark.sparkContext.broadcast(block), k), RESULT)
-        found = part if found is None else found.unionByName(part)
+    ship_library(vectors.sparkSession)
+
+    def sized(rows: DataFrame) -> tuple[DataFrame, int]:
+        rows = rows.select("vec_id", "vector", F.size("vector").alias("length")).where("length > 0")
+        return rows, (rows.agg(F.sum("length")).first()[0] or 0) // CELL_VALUES
+
+    def dealt(rows: DataFrame, own: str, n: int, other: str, copies: int) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).groupBy("length", "block", "part")
+
+    (queries, size), (vectors, parts) = sized(queries), sized(vectors)
+    blocks, parts = 1 + size, LEAST_PARTS + parts
+    cells = dealt(queries, "block", blocks, "part", parts).cogroup(dealt(vectors, "part", parts, "block", blocks))
+    found = cells.applyInArrow(_search(k), RESULT)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

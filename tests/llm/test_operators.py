@@ -201,3 +201,37 @@ def test_entries_of_a_large_domain_are_never_held_in_one_row(spark, monkeypatch)
     found = {r.url: r.blocked_by for r in judge_captures(captures, lists).collect()}
     assert found == {f"http://{h}big.example/{i}/x": b for h in ("", "a.") for i, b in ((7, ["l1"]), (2998, ["l0"]), (3001, []))}
     assert max(frame.selectExpr("max(length(to_json(struct(*))))").first()[0] for frame in rows) < 1000
+
+
+def test_mix_puts_sources_in_turn(spark):
+    rows = [(i, "ab"[i % 2], f"{i} " * 8) for i in range(400)]
+    mixed = mixed_documents(spark.createDataFrame(rows, "doc_id long, source string, text string"), block_words=8).collect()
+    first = [r.source for r in mixed[: len(mixed) // 2]]
+    share = sum(r.source == "b" for r in mixed) / len(mixed)
+    assert abs(first.count("b") / len(first) - share) < 0.1
+    assert [r.doc_id for r in mixed] != sorted(r.doc_id for r in mixed)
+
+
+def test_stored_order_of_token_files(spark, tmp_path):
+    """Documents that are not written by id keep their order."""
+    docs = spark.createDataFrame([(5, "a b"), (3, "c"), (9, None)], "doc_id long, text string").coalesce(1)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(docs, file, str(tmp_path / "tokens"), 2, by_id=False)
+    found = read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [5, 3, 9]
+
+
+def test_top_matches_over_several_blocks(spark, monkeypatch):
+    from regatta.llm import vector_search
+
+    monkeypatch.setattr(vector_search, "CELL_VALUES", 64)
+    draw = np.random.default_rng(8)
+    vectors = draw.integers(-9, 9, (200, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    expected = set()
+    for q in range(0, 200, 4):
+        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:3]
+        expected |= {(q, rank + 1, i, -score) for rank, (score, i) in enumerate(best)}
+    found = top_matches(table.where("vec_id % 4 = 0"), table, 3)
+    assert {tuple(r) for r in found.collect()} == expected
+    assert found.where("false").count() == top_matches(table.where("false"), table, 3).count() == 0
