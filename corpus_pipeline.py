@@ -66,14 +66,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sources in their target shares: documents repeated or cut where their source needs more or less."""
+    """The sources in their target shares, in mixed order: documents repeated or cut where their source needs more or less."""
     return _unpacked(mixed_documents(_packed(docs, "doc_id", "source"), MIX_BLOCK_WORDS), docs.columns)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of all documents, and where each document lies in them."""
+    """Token files of all documents in the order of the mix, and where each document lies in them."""
     folder = work_dir(spark, "token-files")
-    write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), folder, END_ID)
+    write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), folder, END_ID, by_id=False)
     return read_token_files(spark, folder, with_ids=False)
 
 
