@@ -10,7 +10,7 @@ import pytest
 
 from regatta.llm import lexical_search, toxicity
 from regatta.llm.lexical_search import search_documents
-from regatta.llm.toxicity import best_threshold, score_toxicity
+from regatta.llm.toxicity import best_threshold, labelled_texts, score_toxicity
 from regatta.llm.whitening import whiten, whole_vectors
 from tests.conftest import data_root
 
@@ -103,9 +103,9 @@ def test_held_out_toxic_texts_are_found(spark):
     assert {r.toxicity for r in score_toxicity(odd, table, table.limit(0)).collect()} == {0.0}
 
 
-def test_long_texts_are_scored_as_a_whole(monkeypatch):
+def test_long_texts_are_scored_as_a_whole(spark, monkeypatch):
     sample = [(f"plain words number {i} " * 9, 0, "xx") for i in range(60)] + [(f"you grumf number {i}", 1, "xx") for i in range(60)]
-    model = toxicity.train(sample)
+    model = toxicity.train(spark.createDataFrame(sample, "text string, toxic int, lang string"))
     texts = pa.array(["some plain words " * 30_000 + "you grumf", "some plain words " * 30_000, None])
     whole = toxicity.score_texts(texts, model)
     assert whole[0] > 0.5 > whole[1]
@@ -113,9 +113,19 @@ def test_long_texts_are_scored_as_a_whole(monkeypatch):
     assert toxicity.score_texts(texts, model) == pytest.approx(whole, abs=1e-4)
 
 
+def test_toxicity_is_learned_from_whole_texts_of_any_length(spark):
+    plain = "some plain words about number {0} and what follows {0} " * 450
+    rows = [(i, plain.format(i) + " you grumf" * (i % 2), i % 2, "xx") for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    assert labelled_texts(table, table.unionByName(table)).count() == 80 and min(len(row[1]) for row in rows) > 20_000
+    found = score_toxicity(spark.createDataFrame([(1, "oh you grumf"), (2, "some plain words")], "doc_id long, text string"), table, table)
+    assert {r.doc_id: r.toxicity >= 0.5 for r in found.collect()} == {1: True, 2: False}
+
+
 def test_thresholds_lie_in_the_widest_gap():
     assert best_threshold(np.array([0.0, 1.0, 1.5, 5.0, 6.0]), np.array([0, 0, 0, 1, 1])) == 3.25
     assert best_threshold(np.array([1.0, 1.0]), np.array([0, 1])) == 0.0
+    assert best_threshold(np.array([0.0, 1.0, 2.0, 4.0]), np.array([0, 1, 0, 1]), np.array([9, 1, 1, 9])) == 3.0
 
 
 def test_toxicity_of_supplied_documents(spark):
