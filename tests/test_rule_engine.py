@@ -2,6 +2,7 @@
 
 import json
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -97,3 +98,25 @@ def test_repeated_groups_on_long_text_and_many_rules(spark):
     assert done._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     row = done.select("_eval").first()._eval
     assert row.counts[0] == 1 and row.new_text == "x"
+
+
+@pytest.mark.parametrize("pattern", ["x*", "x?", "[ab]*", "[^a]?", r"\s*", r"\D*", r"\bcafé\b", "a b", r"\bx", r"b\b", "(x)*", "x*?", "x*$"])
+@given(text=st.text("abx é-\n7\\caf", max_size=12), template=st.sampled_from(["", "-", "xy", "é", r"\g<0>!"]))
+@settings(max_examples=60, deadline=None)
+def test_short_ways_give_what_re_gives(pattern, text, template):
+    rule = pyregex.compile_rule(pattern, template)
+    assert rule.count(text) == len(re.findall(pattern, text))
+    if rule.replaces:
+        assert rule.replace(text) == re.subn(pattern, template, text)
+
+
+def test_empty_matches_cost_no_search():
+    rule, text = pyregex.compile_rule("x*", "-"), "a few words x and more " * 40_000
+
+    def seconds(replace):
+        start = time.process_time()
+        assert len(replace(text)) > len(text)
+        return time.process_time() - start
+
+    plain = min(seconds(lambda t: re.sub("x*", "-", t)) for _ in range(3))
+    assert min(seconds(lambda t: pyregex.chain([rule], t)[0]) for _ in range(3)) < plain / 2
