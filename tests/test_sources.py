@@ -189,3 +189,17 @@ def test_more_manifests_than_a_driver_should_hold(spark):
     ws = Workspace(spark, "", tables=tables, spread_small_inputs=False)
     report = search_report(ws.scope, ws.steps, ws.file_match_counts())
     assert report.where("match_count = if(config_id = 1, 2, 1)").count() == n
+
+
+def test_small_directories_share_a_batch(tmp_path, monkeypatch):
+    for i in range(7):
+        (tmp_path / f"d{i}").mkdir()
+        (tmp_path / f"d{i}" / "file").write_text("x")
+    tree = str(tmp_path)
+    entries = [(1, tree, f"d{i}", True, None) for i in range(7)] + [(2, tree, "", False, "gone"), (1, tree, "missing", True, None)]
+    (batch,) = scan.entry_batches(scan.walked(entries, False))
+    assert list(batch["path"]) == [f"d{i}/file" for i in range(7)] + ["", "missing"]
+    assert list(batch["error"])[:8] == [None] * 7 + ["gone"] and "FileNotFoundError" in batch["error"][8]
+    monkeypatch.setattr(scan, "PATHS_PER_BATCH", 4)
+    assert [len(b) for b in scan.entry_batches(scan.walked(entries, False))] == [4, 4, 1]
+    assert list(scan.entry_batches(iter([]))) == []
