@@ -15,8 +15,9 @@ from regatta.llm.language import identify_languages, training_sample
 from regatta.llm.main_text import extract_main_text
 from regatta.llm.mixing import mix_sources, mixed_documents
 from regatta.llm.personal_data import find_personal_data
-from regatta.llm.similarity_join import similar_groups
+from regatta.llm.similarity_join import _of_both, similar_groups
 from regatta.llm.site_lines import drop_site_lines
+from regatta.llm.storage import stored
 from regatta.llm.token_files import read_token_files, write_token_files
 from regatta.llm.url_lists import judge_captures
 from regatta.llm.vector_search import quantised, top_matches
@@ -57,6 +58,14 @@ def test_similar_groups(spark, docs):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_both_texts_of_a_pair_come_from_one_exchange(spark):
+    table = stored(spark.range(50).selectExpr("id", "'t' || id text"), "texts")
+    pairs = spark.createDataFrame([(1, 2), (1, 2), (3, 1), (None, 1), (1, None), (99, 1)], "id long, pivot long")
+    both = _of_both(pairs, table, "text")
+    assert sorted(map(tuple, both.collect())) == [(1, 2, "t1", "t2"), (1, 2, "t1", "t2"), (3, 1, "t3", "t1")]
+    assert "ReusedExchange" in both._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mix_reaches_targets_without_overuse(docs):
     rows = mix_sources(docs, block_words=8).collect()
     assert sorted((r.doc_id, r.taken) for r in rows) == sorted((r.doc_id, r.taken) for r in mix_sources(docs, block_words=8).collect())
